@@ -76,3 +76,22 @@ def assert_same(sdf, tables_dir: str, sql: str) -> None:
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
         assert g == e, (g, e)
+
+
+def decode_bytes(v):
+    if _norm(v) is None:
+        return None
+    return bytes(v).decode("utf-8", "replace")
+
+
+def assert_same_decoded(sdf, tables_dir: str, sql: str, decoded: list[str]) -> None:
+    """Like assert_same, for a query returning bytes that the Spark job returns as text."""
+    columns, got = spark_rows(sdf)
+    expected_df = duck(tables_dir, sql)
+    for c in decoded:
+        expected_df[c] = [decode_bytes(v) for v in expected_df[c]]
+    assert list(expected_df.columns) == columns, (list(expected_df.columns), columns)
+    expected = rows(expected_df, columns)
+    assert len(got) == len(expected), (len(got), len(expected))
+    for g, e in zip(got, expected):
+        assert g == e, (g, e)
