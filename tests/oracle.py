@@ -38,7 +38,9 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
-        return v.tz_localize(None) if v.tzinfo is not None else v
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v).to_pydatetime()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
