@@ -235,3 +235,9 @@ def run_catalogue_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_topic_case_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = open_store(spark, tables_dir, "topic_case_conflicts")
     return topic_case_conflicts(s.catalogue(), s.records())
+
+
+TOMBSTONE_RECORDS_BYTES_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key
+FROM log_records WHERE key IS NOT NULL AND value IS NULL
+"""

@@ -78,3 +78,8 @@ def run_project_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_format_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return format_records(open_store(spark, tables_dir, "format_records").records())
+
+
+DECODE_STRINGS_BYTES_SQL = """
+SELECT "offset", key, value, topic, "partition" FROM log_records
+"""

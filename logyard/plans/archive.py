@@ -60,3 +60,7 @@ LOG_ARCHIVE_SQL = """
 SELECT DISTINCT ON (topic, "partition", "offset") "offset", key, value, topic, "partition", "timestamp", timestamp_type, headers
 FROM log_records
 """
+
+VALUE_SINK_BYTES_SQL = """
+SELECT value FROM (SELECT DISTINCT ON (topic, "partition", "offset") value FROM log_records WHERE topic = 'orders')
+"""

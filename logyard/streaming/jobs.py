@@ -249,3 +249,8 @@ JOIN (SELECT DISTINCT topic FROM cursor_commits WHERE source_type = 'warehouse_l
 LEFT JOIN latest l ON l.topic = c.topic AND l."partition" = c."partition"
 LEFT JOIN ends e ON e.topic = c.topic AND e."partition" = c."partition"
 """
+
+STREAM_EXTRACT_BYTES_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") "partition", "offset", value
+FROM log_records WHERE topic = 'audit_log'
+"""
