@@ -24,9 +24,12 @@ def open_store(spark: SparkSession, tables_dir: str, job: str) -> LogStore:
 def distinct_records(log: DataFrame, *cols: str) -> DataFrame:
     """One row per record (topic, partition, offset), keeping only the named extra columns.
 
-    Copies of a record are identical, so any copy will do; projecting first keeps the shuffle
-    narrow."""
-    return log.select(*schemas.RECORD_ID, *cols).dropDuplicates(schemas.RECORD_ID)
+    Rows with the same identity are copies, identical in every column, so a plain ``distinct``
+    over the projection is the same as de-duplicating on the identity. It plans as a hash
+    aggregate with a map-side partial step (copies in one task never cross the network), where
+    keeping "any" value of binary columns would need a sort-based aggregate. Projecting first
+    keeps the shuffle narrow."""
+    return log.select(*schemas.RECORD_ID, *cols).distinct()
 
 
 def catalogue_partitions(catalogue: DataFrame) -> DataFrame:
