@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logyard import schemas
+from logyard.functions.buckets import number_rows
 from logyard.operators.offsets import end_offsets, latest_cursors, open_store
 from logyard.sources.tables import LogStore
 
@@ -36,29 +37,29 @@ def require_topic(catalogue: DataFrame, topic: str) -> list[int]:
 
 def with_next_commit_seq(history: DataFrame, offsets: DataFrame, order: str | None = None) -> DataFrame:
     """Give each (source_type, topic) of ``offsets`` a commit_seq above every existing one for
-    that pair. With ``order``, rows of one pair with different ``order`` values become
-    successive commits in that order (dense numbering)."""
+    that pair. With ``order`` (a long column), rows of one pair with different ``order`` values
+    become successive commits in that order; the numbering is skew-safe
+    (:func:`logyard.functions.buckets.number_rows`), so a pair with very many commits is not
+    sorted in one task."""
     base = history.groupBy("source_type", "topic").agg(F.max("commit_seq").alias("_base"))
-    step = F.lit(1) if order is None else F.dense_rank().over(
-        Window.partitionBy("source_type", "topic").orderBy(order)
-    )
-    return (
-        offsets.join(base, ["source_type", "topic"], "left")
-        .withColumn("commit_seq", (F.coalesce("_base", F.lit(0)) + step).cast("long"))
-        .drop("_base")
-    )
+    keyed = offsets.join(base, ["source_type", "topic"], "left")
+    if order is None:
+        step = F.lit(1)
+    else:
+        runs = number_rows(offsets.select("source_type", "topic", order).distinct(), ["source_type", "topic"], order, "_step")
+        keyed = keyed.join(runs, ["source_type", "topic", order])
+        step = F.col("_step") + 1
+    return keyed.withColumn("commit_seq", (F.coalesce("_base", F.lit(0)) + step).cast("long")).drop("_base", "_step")
 
 
-def commit_offsets(store: LogStore, offsets: DataFrame, order: str | None = None) -> None:
+def commit_offsets(store: LogStore, offsets: DataFrame, order: str | None = None, single_file: bool = True) -> None:
     """Append a commit of (source_type, topic, partition, next_offset) rows: one commit per
     pair (or per ``order`` value within a pair). The last write wins; other keys are untouched.
-    The rows are fixed before writing, so what is saved is exactly what the caller computed."""
+    The numbering reads the history as it stands when the write is planned."""
     commit = with_next_commit_seq(store.cursor_history(), offsets, order).withColumn(
         "committed_at", F.current_timestamp()
     )
-    rows = commit.select(*schemas.CURSORS.names).collect()
-    if rows:
-        store.append_commit(store.spark.createDataFrame(rows, schemas.CURSORS))
+    store.append_commit(commit, single_file)
 
 
 def reset_offsets(store: LogStore, source_type: str, topic: str) -> None:

@@ -135,17 +135,14 @@ class LogStore:
             .parquet(self.log_dir)
         )
 
-    def append_commit(self, commit: DataFrame) -> None:
-        """Append one or more cursor commits as a single file: a reader sees all of it or none.
-
-        A commit holds one row per partition of a topic, so its size is bounded by the
-        partition catalogue."""
-        (
-            commit.select(*schemas.CURSORS.names)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self.cursor_dir)
-        )
+    def append_commit(self, commit: DataFrame, single_file: bool = True) -> None:
+        """Append cursor commits. With ``single_file`` (the default, for commits bounded by the
+        partition catalogue) they land as one file, so a reader sees all of a commit or none.
+        Large batches of commits (one per request of a replay) are written in parallel and
+        become visible together when the write job commits."""
+        rows = commit.select(*schemas.CURSORS.names)
+        rows = rows.coalesce(1) if single_file else rows.repartition("source_type", "topic")
+        rows.write.mode("append").parquet(self.cursor_dir)
 
     def _ensure_log_dir(self) -> None:
         if read_parquet(self.spark, self.log_dir, schemas.RECORDS_LAYOUT) is None:
