@@ -58,12 +58,38 @@ def scan_ranges(log: DataFrame, ranges: list[OffsetRange]) -> DataFrame:
     return join_ranges(log, frame, []).drop("from_offset", "until_offset")
 
 
-def join_ranges(log: DataFrame, ranges: DataFrame, keep: list[str]) -> DataFrame:
+def topic_bounds(ranges: DataFrame) -> Column:
+    """A literal predicate covering every range, one (topic, overall bounds) term per topic.
+
+    The per-topic bounds are metadata (one row per topic); as literals they reach the Parquet
+    scan, which then skips folders of other topics and row groups outside the bounds."""
+    rows = (
+        ranges.where(F.col("from_offset") < F.col("until_offset"))
+        .groupBy("topic")
+        .agg(F.min("from_offset").alias("lo"), F.max("until_offset").alias("hi"))
+        .collect()
+    )
+    terms = [
+        (F.col("topic") == F.lit(r.topic)) & (F.col("offset") >= F.lit(r.lo)) & (F.col("offset") < F.lit(r.hi))
+        for r in rows
+    ]
+    return reduce(lambda a, b: a | b, terms, F.lit(False))
+
+
+def join_ranges(log: DataFrame, ranges: DataFrame, keep: list[str], records: list[str] | None = None) -> DataFrame:
     """Rows of ``log`` inside each range of a ranges DataFrame (topic, partition, from_offset,
     until_offset, *keep); a row appears once per range holding it, with that range's ``keep``
-    columns."""
+    columns.
+
+    With ``records`` (the payload columns to keep), repeated deliveries are removed first: the
+    log is cut to the ranges' per-topic bounds, then reduced to one row per record, and only
+    then fanned out to overlapping ranges, so the de-duplication never sees a record twice
+    because two ranges hold it."""
     tp = ["topic", "partition"]
+    log = log.where(topic_bounds(ranges))
     spans = log.groupBy(*tp).agg(F.min("offset").alias("_lo"), (F.max("offset") + 1).alias("_hi"))
+    if records is not None:
+        log = log.select(*tp, "offset", *records).distinct()
     clamped = (
         ranges.join(spans, tp)
         .withColumn("_f", F.greatest("from_offset", "_lo"))
