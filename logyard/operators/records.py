@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logyard import schemas
 from logyard.functions.codec import Decoder, decode_utf8, encode_utf8, printed_line
+from logyard.functions.payloads import decode_payload
 from logyard.operators.offsets import distinct_records, open_store
 
 
@@ -59,6 +61,50 @@ def format_records(log: DataFrame, decoder: Decoder = decode_utf8) -> DataFrame:
     )
 
 
+# The payload shape of the payments topic: one JSON object per record.
+PAYMENTS_SCHEMA = "payment_id string, order_id long, amount decimal(12,2), status string, method string"
+
+
+def payload_schema_decode(
+    log: DataFrame, topic: str, schema: str, fmt: str = "json", sep: str = ","
+) -> DataFrame:
+    """Typed columns of one topic's payloads (exact topic name), one row per record.
+
+    The payload is decoded with the declared schema first, then repeated deliveries are
+    dropped: a hash ``distinct`` over the identity, the key text and the typed fields, so
+    copies within one task merge before the shuffle. ``decode_status`` is ``ok``, ``malformed``
+    (fields that do not fit are null, the others kept) or ``null_value`` (a tombstone)."""
+    decoded = decode_payload(F.col("value"), schema, fmt, sep)
+    rows = log.where(F.col("topic") == F.lit(topic)).select(
+        *schemas.RECORD_ID,
+        decode_utf8(F.col("key")).alias("key"),
+        decoded.alias("_p"),
+    )
+    payload = rows.schema["_p"].dataType
+    if fmt == "avro":
+        # An Avro record's fields become columns; any other Avro type is one column, value.
+        inner = payload["_v"].dataType
+        fields = (
+            [F.col(f"_p._v.{f}").alias(f) for f in inner.fieldNames()]
+            if isinstance(inner, T.StructType)
+            else [F.col("_p._v").alias("value")]
+        )
+    else:
+        fields = [F.col(f"_p.{f}").alias(f) for f in payload.fieldNames() if f != "_malformed"]
+    status = (
+        F.when(F.col("_p").isNull(), "null_value").when(F.col("_p._malformed"), "malformed").otherwise("ok")
+    )
+    typed = rows.select(*schemas.RECORD_ID, "key", *fields, status.alias("decode_status"))
+    if any(isinstance(f.dataType, T.MapType) for f in typed.schema.fields):
+        # Map columns cannot be compared, so copies are dropped on the identity alone.
+        return typed.dropDuplicates(schemas.RECORD_ID)
+    return typed.distinct()
+
+
+def run_payload_schema_decode(spark: SparkSession, tables_dir: str, topic: str = "payments") -> DataFrame:
+    return payload_schema_decode(open_store(spark, tables_dir, "payload_schema_decode").records(), topic, PAYMENTS_SCHEMA)
+
+
 def run_topic_select(spark: SparkSession, tables_dir: str, topic_arg: str = "PAYMENTS") -> DataFrame:
     return topic_select(open_store(spark, tables_dir, "topic_select").records(), topic_arg)
 
