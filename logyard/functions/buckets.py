@@ -52,7 +52,11 @@ def records_below(ids: DataFrame, points: DataFrame, keys: list[str], point_col:
     offset < point. Adds column ``below``.
 
     below = (records of all earlier buckets, by a running sum over per-bucket counts)
-          + (records of the point's own bucket under the point, by an equi-join on the bucket).
+          + (records of the point's own bucket under the point, by a running count over the
+             bucket's ids and points sorted together by offset).
+
+    Neither part pairs a point with the ids of its bucket, so the work grows with ids plus
+    points, not with their product, however many points fall in one bucket.
     """
     tp = ["topic", "partition"]
     b = "_bucket"
@@ -74,12 +78,22 @@ def records_below(ids: DataFrame, points: DataFrame, keys: list[str], point_col:
         .where(F.col("_pk").isNotNull())
         .select("_pk", "_earlier")
     )
+    # Ids count 1 and points 0; at an equal offset a point sorts first, so the running count
+    # at a point is the number of ids of its bucket strictly below it.
+    in_bucket = idb.select(*tp, b, "offset", F.lit(None).cast(pts.schema["_pk"].dataType).alias("_pk"), F.lit(1).alias("_id"))
+    marked = pts.select(*tp, b, F.col(point_col).alias("offset"), "_pk", F.lit(0).alias("_id"))
     inside = (
-        pts.select(*tp, b, "_pk", F.col(point_col).alias("_pt"))
-        .join(idb, [*tp, b])
-        .where(F.col("offset") < F.col("_pt"))
-        .groupBy("_pk")
-        .agg(F.count(F.lit(1)).alias("_inside"))
+        in_bucket.unionByName(marked)
+        .withColumn(
+            "_inside",
+            F.sum("_id").over(
+                Window.partitionBy(*tp, b)
+                .orderBy("offset", "_id")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ),
+        )
+        .where(F.col("_pk").isNotNull())
+        .select("_pk", "_inside")
     )
     total = F.coalesce(F.col("_earlier"), F.lit(0)) + F.coalesce(F.col("_inside"), F.lit(0))
     return (
