@@ -26,6 +26,9 @@ from logyard.streaming.sinks import read_batches, start_batches
 # The extractor's micro-batch interval.
 EXTRACT_INTERVAL = "5 seconds"
 
+# Sinks of one topic write no topic column; a record is named by partition and offset.
+SINGLE_TOPIC_ID = ["partition", "offset"]
+
 
 def _name(part: str) -> str:
     return quote(part, safe="")
@@ -64,7 +67,7 @@ def start_stream_extract(store: LogStore, topic_arg: str, processing_time: str =
     def project(rows: DataFrame) -> DataFrame:
         return rows.select("partition", "offset", decode_utf8("value").alias("value"))
 
-    query = start_batches(stream, f"{base}/values", f"{base}/checkpoint", project, processing_time)
+    query = start_batches(stream, f"{base}/values", f"{base}/checkpoint", project, processing_time, SINGLE_TOPIC_ID)
     return query, f"{base}/values"
 
 
@@ -83,7 +86,7 @@ def microbatch_sink(store: LogStore, topic: str) -> DataFrame:
     def project(rows: DataFrame) -> DataFrame:
         return rows.select("partition", "offset", decode_utf8("value").alias("value"))
 
-    drain(start_batches(stream, f"{base}/values", f"{base}/checkpoint", project))
+    drain(start_batches(stream, f"{base}/values", f"{base}/checkpoint", project, id_cols=SINGLE_TOPIC_ID))
     return read_batches(store.spark, f"{base}/values", "partition int, offset long, value string").select(
         "batch_id", "partition", "offset", "value"
     )

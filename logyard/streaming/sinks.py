@@ -11,32 +11,50 @@ state grows with the log.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logyard import schemas
+from logyard.sources.ranges import LITERAL_RANGES
 from logyard.sources.tables import read_parquet
 
 ID = schemas.RECORD_ID
 
 
 def new_records(batch: DataFrame, batch_id: int, out_dir: str, id_cols: list[str] = ID) -> DataFrame:
-    """The batch's records not written by any earlier batch of this sink, once each."""
+    """The batch's records not written by any earlier batch of this sink, once each.
+
+    Earlier batches are read only inside this batch's offset bounds of each partition (one
+    small row per partition of the batch), so a partition far ahead of or behind the others
+    does not widen the read for all of them."""
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(id_cols)
-    bounds = fresh.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()[0]
-    if bounds.lo is None:
+    part_cols = [c for c in id_cols if c != "offset"]
+    bounds = fresh.groupBy(*part_cols).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    if not bounds:
         return fresh
     id_schema = batch.select(*id_cols).schema.add("batch_id", "long")
     earlier = read_parquet(spark, out_dir, id_schema)
     if earlier is None:
         return fresh
-    seen = earlier.where(
-        (F.col("batch_id") < batch_id) & F.col("offset").between(bounds.lo, bounds.hi)
-    ).select(*id_cols)
-    return fresh.join(seen, id_cols, "left_anti")
+    earlier = earlier.where(F.col("batch_id") < batch_id)
+    if len(bounds) <= LITERAL_RANGES:
+        inside = reduce(
+            lambda a, b: a | b,
+            [
+                reduce(lambda x, y: x & y, [F.col(c) == F.lit(r[c]) for c in part_cols], F.col("offset").between(r.lo, r.hi))
+                for r in bounds
+            ],
+        )
+        seen = earlier.where(inside)
+    else:
+        # One row per partition of the batch: bounded by the topic's partition count.
+        limits = spark.createDataFrame(bounds, fresh.select(*part_cols).schema.add("lo", "long").add("hi", "long"))
+        seen = earlier.join(F.broadcast(limits), part_cols).where(F.col("offset").between(F.col("lo"), F.col("hi")))
+    return fresh.join(seen.select(*id_cols), id_cols, "left_anti")
 
 
 def batch_writer(
@@ -52,6 +70,9 @@ def batch_writer(
             rows = new_records(batch, batch_id, out_dir, id_cols)
             if project is not None:
                 rows = project(rows)
+            missing = [c for c in id_cols if c not in rows.columns]
+            if missing:
+                raise ValueError(f"a batch sink must keep its identity columns; {missing} were dropped")
             rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
         finally:
             batch.unpersist()

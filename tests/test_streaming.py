@@ -100,3 +100,17 @@ def test_stream_lag_follows_new_records(spark):
     store = make_store(spark, cursors=[("src", "edge", 0, 4, 1)])
     lag = {r.partition: (r.next_offset, r.end_offset, r.lag_offsets) for r in j.stream_consumer_lag(store, "src").collect()}
     assert lag == {0: (4, 6, 2), 1: (0, 3000000001, 3000000001), 2: (0, 0, 0)}
+
+
+def test_copy_landing_in_a_later_batch_is_not_written_again(spark):
+    store = make_store(spark)
+    first = j.microbatch_sink(store, "edge").count()
+    assert first == 6
+    # A second delivery of an already-written record, as at-least-once landing can produce.
+    copy = store.records().where((F.col("topic") == "edge") & (F.col("offset") == 7))
+    store.append_records(copy)
+    rows = j.microbatch_sink(store, "edge").collect()
+    assert len(rows) == len({(r.partition, r.offset) for r in rows}) == 6
+    extracted = j.stream_extract(store, "edge").count()
+    store.append_records(store.records().where((F.col("topic") == "edge") & (F.col("offset") == 0)).limit(1))
+    assert j.stream_extract(store, "edge").count() == extracted == 6
