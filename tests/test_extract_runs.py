@@ -246,3 +246,36 @@ def test_backfill_saves_end_lists_in_request_order(spark):
         assert cur[k] == v
     rejected = spark.read.parquet(store.run_dir("requests", "rejected"))
     assert rejected.where(F.col("status") == "ok").count() == 0
+
+
+def test_catchup_cuts_across_offset_buckets(spark):
+    from logyard.functions.buckets import BUCKET_BITS
+
+    width = 1 << BUCKET_BITS
+    # Made-up offsets on both sides of several bucket edges, some delivered twice, and a
+    # partition that starts from a saved cursor.
+    offsets = {
+        0: [0, 1, 2, width - 2, width - 1, width, width + 1, 3 * width + 7, 3 * width + 8, 5 * width],
+        1: [4, width + 4, 2 * width + 4],
+    }
+    records = [("deep", p, o, b"k", b"v") for p, offs in offsets.items() for o in offs]
+    records += [("deep", 0, width - 1, b"k", b"v"), ("deep", 1, width + 4, b"k", b"v")]
+    store = make_store(spark, records, [("deep", 0), ("deep", 1), ("deep", 2)], [("src", "deep", 1, 5, 1)])
+    limit = 3
+    got = sorted(tuple(r) for r in x.catchup_extract(store, "src", "deep", limit).collect())
+    expected = []
+    start = {1: 5}
+    for p, offs in offsets.items():
+        end, cur = max(offs) + 1, start.get(p, 0)
+        pending = sorted(o for o in offs if o >= cur)
+        run = 0
+        while pending:
+            run += 1
+            chunk, pending = pending[:limit], pending[limit:]
+            until = chunk[-1] + 1 if pending else end
+            expected.append((run, p, cur, until, len(chunk)))
+            cur = until
+    assert got == sorted(expected)
+    assert cursors_of(store, "src", "deep") == {0: 5 * width + 1, 1: 2 * width + 5}
+    written = spark.read.parquet(store.run_dir("catchup", "src", "deep"))
+    assert written.count() == sum(len(o) for o in offsets.values()) - 1
