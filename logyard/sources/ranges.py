@@ -3,8 +3,9 @@
 With a handful of ranges the predicate is a literal OR of per-partition bounds, which reaches
 the Parquet scan: topic and partition prune folders of a laid-out log, offset bounds prune row
 groups. With many ranges (more than fit in a readable predicate) the ranges become a DataFrame
-joined on (topic, partition, offset bucket): each range is clamped to its partition's span and
-cut into buckets, so the join key spreads a hot partition over many tasks.
+joined on (topic, partition, bucket width, offset bucket): each range is clamped to its
+partition's span and cut into buckets of a width fitted to its length, so the join key spreads a
+hot partition over many tasks and a record is only compared with ranges that nearly reach it.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logyard.functions.buckets import bucket_of
 
 # Above this many non-empty ranges, scan through a join instead of a literal predicate.
 LITERAL_RANGES = 256
 
+# Bucket widths (in bits of offset) a range may be cut into: 2**8 up to 2**20 offsets, the
+# widest being the most offsets one join key ever holds.
+JOIN_LEVELS = (8, 12, 16, 20)
+
 
 @dataclass(frozen=True)
 class OffsetRange:
@@ -76,6 +80,16 @@ def topic_bounds(ranges: DataFrame) -> Column:
     return reduce(lambda a, b: a | b, terms, F.lit(False))
 
 
+def join_level(length: Column) -> Column:
+    """Bucket width (bits) for a range of ``length`` >= 1 offsets: the widest level of at most
+    an eighth of the length. The range then meets at most about 130 buckets (more only when
+    capped at the widest level), and its two edge buckets hold at most a quarter of its length
+    in offsets outside it, so the pairs compared stay proportional to the pairs kept."""
+    lo, step, hi = JOIN_LEVELS[0], JOIN_LEVELS[1] - JOIN_LEVELS[0], JOIN_LEVELS[-1]
+    bits = F.floor(F.log2(length.cast("double"))) - 3
+    return F.least(F.lit(hi), F.greatest(F.lit(lo), F.floor((bits - lo) / step) * step + lo)).cast("int")
+
+
 def join_ranges(log: DataFrame, ranges: DataFrame, keep: list[str], records: list[str] | None = None) -> DataFrame:
     """Rows of ``log`` inside each range of a ranges DataFrame (topic, partition, from_offset,
     until_offset, *keep); a row appears once per range holding it, with that range's ``keep``
@@ -84,7 +98,11 @@ def join_ranges(log: DataFrame, ranges: DataFrame, keep: list[str], records: lis
     With ``records`` (the payload columns to keep), repeated deliveries are removed first: the
     log is cut to the ranges' per-topic bounds, then reduced to one row per record, and only
     then fanned out to overlapping ranges, so the de-duplication never sees a record twice
-    because two ranges hold it."""
+    because two ranges hold it.
+
+    Each range is cut into buckets of its own width (:func:`join_level`); a record is joined
+    once per width its topic's ranges use (at most four), so many short ranges inside one wide
+    bucket never meet all of that bucket's records."""
     tp = ["topic", "partition"]
     log = log.where(topic_bounds(ranges))
     spans = log.groupBy(*tp).agg(F.min("offset").alias("_lo"), (F.max("offset") + 1).alias("_hi"))
@@ -95,12 +113,16 @@ def join_ranges(log: DataFrame, ranges: DataFrame, keep: list[str], records: lis
         .withColumn("_f", F.greatest("from_offset", "_lo"))
         .withColumn("_u", F.least("until_offset", "_hi"))
         .where(F.col("_f") < F.col("_u"))
-        .withColumn("_b", F.explode(F.sequence(bucket_of(F.col("_f")), bucket_of(F.col("_u") - 1))))
-        .select(*tp, "_b", "_f", "_u", "from_offset", "until_offset", *keep)
+        .withColumn("_k", join_level(F.col("_u") - F.col("_f")))
+        .withColumn("_b", F.explode(F.sequence(F.expr("shiftright(_f, _k)"), F.expr("shiftright(_u - 1, _k)"))))
+        .select(*tp, "_k", "_b", "_f", "_u", "from_offset", "until_offset", *keep)
     )
+    # At most topics x widths rows, so it is broadcast.
+    levels = F.broadcast(clamped.select("topic", "_k").distinct())
     return (
-        log.withColumn("_b", bucket_of(F.col("offset")))
-        .join(clamped, [*tp, "_b"])
+        log.join(levels, "topic")
+        .withColumn("_b", F.expr("shiftright(offset, _k)"))
+        .join(clamped, [*tp, "_k", "_b"])
         .where((F.col("offset") >= F.col("_f")) & (F.col("offset") < F.col("_u")))
-        .drop("_b", "_f", "_u")
+        .drop("_k", "_b", "_f", "_u")
     )
