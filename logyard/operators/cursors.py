@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logyard import schemas
-from logyard.functions.buckets import number_rows
+from logyard.functions.buckets import bucket_of, number_rows
 from logyard.operators.offsets import end_offsets, latest_cursors, open_store
 from logyard.sources.tables import LogStore
 
@@ -106,13 +106,31 @@ def write_compacted(store: LogStore) -> DataFrame:
 
 
 def cursor_moves(history: DataFrame) -> DataFrame:
-    """Each commit's movement of each cursor: first, forward, same or back."""
-    w = Window.partitionBy(*schemas.CURSOR_KEY).orderBy("commit_seq")
+    """Each commit's movement of each cursor: first, forward, same or back.
+
+    One cursor may have very many commits, so its history is never sorted in one task: commits
+    are cut into buckets of commit_seq, the previous commit is looked up inside the bucket, and
+    each bucket's first commit gets the last offset of the key's previous non-empty bucket from
+    a marker row (one per bucket, from a per-bucket aggregate) sorted ahead of the bucket."""
+    key = schemas.CURSOR_KEY
+    rows = (
+        history.select(*key, "commit_seq", "next_offset")
+        .dropDuplicates([*key, "commit_seq"])
+        .withColumn("_b", bucket_of(F.col("commit_seq")))
+        .withColumn("_m", F.lit(1))
+    )
+    last = rows.groupBy(*key, "_b").agg(F.max(F.struct("commit_seq", "next_offset")).alias("_last"))
+    markers = (
+        last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*key).orderBy("_b")))
+        .where(F.col("_carry").isNotNull())
+        .select(*key, F.lit(None).cast("long").alias("commit_seq"), F.col("_carry.next_offset").alias("next_offset"), "_b", F.lit(0).alias("_m"))
+    )
+    w = Window.partitionBy(*key, "_b").orderBy("_m", "commit_seq")
     delta = F.col("next_offset") - F.col("previous_offset")
     return (
-        history.select(*schemas.CURSOR_KEY, "commit_seq", "next_offset")
-        .dropDuplicates([*schemas.CURSOR_KEY, "commit_seq"])
+        rows.unionByName(markers)
         .withColumn("previous_offset", F.lag("next_offset").over(w))
+        .where(F.col("_m") == 1)
         .withColumn("delta", delta)
         .withColumn(
             "direction",
@@ -121,7 +139,7 @@ def cursor_moves(history: DataFrame) -> DataFrame:
             .when(F.col("delta") == 0, "same")
             .otherwise("back"),
         )
-        .select(*schemas.CURSOR_KEY, "commit_seq", "next_offset", "previous_offset", "delta", "direction")
+        .select(*key, "commit_seq", "next_offset", "previous_offset", "delta", "direction")
     )
 
 
