@@ -177,17 +177,27 @@ FROM k GROUP BY topic
 """
 
 
+# Hash groups a topic's keys are spread over for the first ranking of hot_keys_topk.
+TOPK_GROUPS = 256
+
+
 def hot_keys_topk(log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest non-null keys of each topic, ties broken by key bytes (unsigned); share
     of all the topic's records, unkeyed ones included.
 
-    The rank filter is planned as a partial per-task top-k before the shuffle, so a topic with
-    very many keys is never sorted in one task."""
+    Keys are first ranked within hash groups of a topic, keeping ``k`` per group, and only those
+    survivors are ranked per topic, so a topic with very many keys is never sorted in one task;
+    for small ``k`` each rank filter is also planned as a partial per-task top-k before its
+    shuffle."""
     counts = key_counts(log)
     totals = counts.groupBy("topic").agg(F.sum("records").alias("_all"))
-    w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
+    order = [F.col("records").desc(), F.col("key").asc()]
+    grouped = Window.partitionBy("topic", F.pmod(F.xxhash64("key"), F.lit(TOPK_GROUPS))).orderBy(*order)
+    w = Window.partitionBy("topic").orderBy(*order)
     return (
         counts.where(F.col("key").isNotNull())
+        .withColumn("_r", F.row_number().over(grouped))
+        .where(F.col("_r") <= k)
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .join(totals, "topic")

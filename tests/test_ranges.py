@@ -68,3 +68,4 @@ def test_many_ranges_scan_like_a_literal_predicate(spark):
     got = sorted(tuple(r) for r in joined.collect())
     assert got == sorted(tuple(r) for r in literal.collect())
     assert len(got) > 0
+
