@@ -13,7 +13,7 @@ from logyard.plans.publishing import publish_keyed
 from logyard.sources.tables import read_parquet
 from logyard import schemas
 from tests.conftest import data_root
-from tests.edge import EDGE_ENDS, make_store
+from tests.edge import EDGE_ENDS, T0, make_store
 
 
 def cursors_of(store, source, topic):
@@ -199,6 +199,39 @@ def test_request_replay_equals_a_sequential_replay(spark, scale):
     assert rows == brute_force_replay(tables, validation)
 
 
+def test_request_replay_carries_state_across_request_buckets(spark):
+    from logyard.functions.buckets import BUCKET_BITS
+
+    width = 1 << BUCKET_BITS
+    records = [("t", p, o, b"k", b"v") for p in (0, 1) for o in range(30)]
+    # Made-up requests whose ids straddle bucket edges; a bucket of only non-saving requests
+    # lies between saving ones, so the carried state must skip it.
+    requests = [
+        (1, "s", "t", "2,3", "10,12", False),
+        (width - 1, "s", "t", None, "15,16", True),
+        (width + 4, "s", "t", None, "20,21", True),
+        (3 * width, "s", "t", None, None, False),
+        (3 * width + 1, "s", "t", "1,1", "5,6", False),
+        (5 * width, "s", "t", None, "25,26", True),
+        (5 * width + 1, "s", "t", None, None, False),
+        (6 * width, "other", "t", None, "4,4", False),
+    ]
+    rows = [(*r, T0) for r in requests]
+    store = make_store(
+        spark,
+        records,
+        [("t", 0), ("t", 1)],
+        [("s", "t", 0, 7, 1)],
+        extra={"extract_requests": (rows, schemas.REQUESTS)},
+    )
+    tables = store.work_dir.rsplit("/", 1)[0]
+    got = sorted(tuple(r) for r in x.run_request_replay(spark, tables).collect())
+    validation = {rid: ("t", "ok") for rid, *_ in requests}
+    assert got == brute_force_replay(tables, validation)
+    starts = {(r[0], r[2]): r[3] for r in got}
+    assert starts[(width + 4, 0)] == 10 and starts[(5 * width, 0)] == 5
+
+
 def test_catchup_runs_tile_each_partition_and_respect_the_limit(spark):
     tables = os.path.join(data_root(), "sf0.01")
     limit = 20
