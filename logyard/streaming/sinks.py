@@ -24,8 +24,9 @@ from logyard.sources.tables import read_parquet
 ID = schemas.RECORD_ID
 
 
-def new_records(batch: DataFrame, batch_id: int, out_dir: str, id_cols: list[str] = ID) -> DataFrame:
-    """The batch's records not written by any earlier batch of this sink, once each.
+def new_records(batch: DataFrame, batch_id: int, out_dir: str, id_cols: list[str] = ID) -> DataFrame | None:
+    """The batch's records not written by any earlier batch of this sink, once each; None for
+    an empty batch (the per-partition bounds double as the emptiness check).
 
     Earlier batches are read only inside this batch's offset bounds of each partition (one
     small row per partition of the batch), so a partition far ahead of or behind the others
@@ -35,7 +36,7 @@ def new_records(batch: DataFrame, batch_id: int, out_dir: str, id_cols: list[str
     part_cols = [c for c in id_cols if c != "offset"]
     bounds = fresh.groupBy(*part_cols).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
     if not bounds:
-        return fresh
+        return None
     id_schema = batch.select(*id_cols).schema.add("batch_id", "long")
     earlier = read_parquet(spark, out_dir, id_schema)
     if earlier is None:
@@ -65,9 +66,9 @@ def batch_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
             rows = new_records(batch, batch_id, out_dir, id_cols)
+            if rows is None:
+                return
             if project is not None:
                 rows = project(rows)
             missing = [c for c in id_cols if c not in rows.columns]
