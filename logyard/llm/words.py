@@ -53,8 +53,11 @@ def _root_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """Hash data[start:end] for spans in ascending order that don't overlap."""
+def hash_spans(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES, from_end: bool = False
+) -> np.ndarray:
+    """Hash data[start:end] for spans in ascending order that don't overlap. Bytes count by their
+    place from the start, or from the end; those whose value is 0 don't count."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -64,7 +67,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: n
         sums = np.zeros(b - a + 1, np.uint64)
         np.cumsum(values[data[a:b]] * up[: b - a], out=sums[1:])
         s, e = starts[i:j] - a, ends[i:j] - a
-        out[i:j] = (sums[e] - sums[s]) * down[s]
+        out[i:j] = (sums[e] - sums[s]) * down[e if from_end else s]
         i = j
     return mix(out)
 
@@ -100,9 +103,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, o - o[0]
 
 
-def split_words(column: pa.Array) -> Texts:
+def split_words(column: pa.Array, gap: np.ndarray = SPACE) -> Texts:
+    """Words are runs of bytes that ``gap`` (a flag for each byte) doesn't name."""
     data, offsets = text_bytes(column)
-    word = ~SPACE[data]
+    word = ~gap[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = edge[:-1].copy()
