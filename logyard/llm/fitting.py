@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from logyard.llm.words import FOLDED_VALUES, in_slices, mix, shingles, split_words
 
@@ -43,12 +42,13 @@ def fit(documents: DataFrame, sample: DataFrame, train: Callable[[pa.Array, list
     chosen = chosen.select(F.xxhash64("doc_id").alias("turn"), "text", "label")
 
     def run(batches):
-        rows = pa.Table.from_batches(list(batches), pa.schema(kinds)).sort_by([("turn", "ascending"), ("text", "ascending")])
-        texts = rows.column("text").cast(pa.large_string()).combine_chunks()
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(texts, rows.column("label").to_pylist()))], pa.binary())], ["model"])
+        rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+        rows.sort(key=lambda row: (row[0], row[1] or ""))
+        model = train(pa.array([text for _, text, _ in rows], pa.large_string()), [label for _, _, label in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
 
-    kinds = [(f.name, f.type) for f in to_arrow_schema(chosen.schema)]
-    return pickle.loads(chosen.repartition(1).mapInArrow(run, "model binary").first()["model"])
+    found = chosen.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(found["model"]) if found else train(pa.array([], pa.large_string()), [])
 
 
 def first_of_copies(texts: pa.Array, pairs: int = 12) -> list[bool]:
