@@ -122,7 +122,8 @@ def mix_sources(docs: DataFrame, **goals) -> DataFrame:
     plan = schedule(docs, **goals).where("copies > 0").select(F.col("place").alias("mix_place"), "copies").distinct()
     key, times = free_name(docs, "queue_place"), free_name(docs, "times_taken")
     plan = plan.select(F.col("mix_place").alias(key), F.sequence(F.lit(1), "copies").alias(times))
-    taken = docs.withColumn(key, place(docs)).join(plan, key)
+    # The plan has a row for each document, so it is no side to broadcast.
+    taken = docs.withColumn(key, place(docs)).join(plan.hint("merge"), key)
     return taken.withColumn(times, F.explode(times)).select(*docs.columns)
 
 

@@ -35,7 +35,7 @@ LEAST_PERCENT = 80
 SKETCH_BITS = 512
 LEAST_BLOCKS = 64
 #: Groups of more sets are compared in parts of so many, each two parts in a task of their own.
-PART_SETS = 2048
+PART_SETS = 1024
 _EVERY = 1 << 31
 
 
@@ -274,5 +274,6 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     first = rows.where("root is not null").groupBy("root").agg(F.min("rank").alias("rank")).select("rank.row_key")
     kept = stored(first.union(rows.where("root is null").select("row_key")).distinct(), "kept-rows")
     key, turn = free_name(docs, "row_key"), free_name(docs, "turn")
-    chosen = docs.withColumn(key, row_key()).join(kept.withColumnRenamed("row_key", key), key, "left_semi")
+    # There is a kept row for nearly every document, so this is no side to broadcast.
+    chosen = docs.withColumn(key, row_key()).join(kept.withColumnRenamed("row_key", key).hint("merge"), key, "left_semi")
     return chosen.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(turn) == 1).select(*docs.columns)
