@@ -76,8 +76,20 @@ class LengthSums:
         return None
 
 
-def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
-    """Combine ``counts`` pieces of each length into sequences: (lengths, number of sequences)."""
+Plan = list[tuple[tuple[int, ...], int]]
+
+
+def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> Plan:
+    """Combine ``counts`` pieces of each length into sequences: (lengths, number of sequences).
+
+    With few pieces, exact combinations can use up the short ones that the long ones need; best fit
+    alone is taken where it needs fewer sequences."""
+    exact = fill_exactly(counts, capacity)
+    plain = best_fit(Counter(counts), capacity)
+    return min(exact, plain, key=lambda plan: sum(times for _, times in plan))
+
+
+def fill_exactly(counts: dict[int, int], capacity: int) -> Plan:
     sums, plan, rest = LengthSums(counts), [], Counter()
     for first in range(capacity, 0, -1):
         while first in sums.left:
@@ -90,7 +102,11 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> l
             times = sums.times(lengths)
             sums.take(lengths, times)
             plan.append((lengths, times))
-    # Best fit, longest first, on groups of equally filled sequences.
+    return plan + best_fit(rest, capacity)
+
+
+def best_fit(rest: Counter, capacity: int) -> Plan:
+    """Put each piece, longest first, where the least room remains, on groups of equal sequences."""
     open_: dict[int, list[tuple[tuple[int, ...], int]]] = {}
     for length, left in sorted(rest.items(), reverse=True):
         while left:
@@ -109,7 +125,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> l
                 lengths, times = lengths + (length,) * each, used
             left -= each * times
             open_.setdefault(capacity - sum(lengths), []).append((lengths, times))
-    return plan + [group for groups in open_.values() for group in groups]
+    return [group for groups in open_.values() for group in groups]
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
