@@ -91,8 +91,8 @@ FROM lagged GROUP BY ALL
 )
 
 
-def start_policy(start_from) -> F.Column:
-    p = F.lower(F.trim(start_from))
+def start_policy(start_from, trim: bool = True) -> F.Column:
+    p = F.lower(F.trim(start_from) if trim else start_from)
     return F.when(start_from.isNull(), "latest").when(p.isin("earliest", "latest"), p).otherwise("invalid")
 
 

@@ -124,11 +124,17 @@ FROM r GROUP BY topic
 """
 
 
+def utc_hour(timestamp: F.Column) -> F.Column:
+    """The start of a timestamp's hour in UTC, whatever the session's time zone."""
+    micros = F.unix_micros(timestamp)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def hourly_throughput(log: DataFrame) -> DataFrame:
     """Records and payload bytes per topic and hour of record time (UTC); a late record counts
     in the hour of its own timestamp."""
     hourly = distinct_records(
-        log.withColumn("_len", byte_length("value")).withColumn("hour", F.date_trunc("hour", "timestamp")),
+        log.withColumn("_len", byte_length("value")).withColumn("hour", utc_hour(F.col("timestamp"))),
         "_len",
         "hour",
     )

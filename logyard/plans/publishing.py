@@ -12,6 +12,8 @@ One publisher per topic is assumed: Parquet has no locks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,9 @@ def publish(store: LogStore, messages: DataFrame, run: str = "publish") -> tuple
     """Publish messages to their topics. Returns (published rows, quarantined rows); rows of
     unknown topics are written to their own table and never reach the log."""
     placed, unknown = route(store, messages)
-    batch_path = store.run_dir(run, "batch")
-    quarantine_path = store.run_dir(run, "quarantine")
+    name = f"publish={uuid.uuid4().hex[:12]}"  # earlier batches and quarantined rows stay readable
+    batch_path = store.run_dir(run, "batch", name)
+    quarantine_path = store.run_dir(run, "quarantine", name)
     placed.write.mode("overwrite").parquet(batch_path)
     unknown.write.mode("overwrite").parquet(quarantine_path)
     batch = store.spark.read.schema(PUBLISHED).parquet(batch_path)

@@ -48,7 +48,7 @@ def read_options(bootstrap: str, ranges: list[OffsetRange], extra: dict[str, str
         "assign": assign_json(live),
         "startingOffsets": offsets_json(live, end=False),
         "endingOffsets": offsets_json(live, end=True),
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         **(extra or {}),
     }
 

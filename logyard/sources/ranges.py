@@ -3,8 +3,8 @@
 With a handful of ranges the predicate is a literal OR of per-partition bounds, which reaches
 the Parquet scan: topic and partition prune folders of a laid-out log, offset bounds prune row
 groups. With many ranges (more than fit in a readable predicate) the ranges become a DataFrame
-joined on (topic, partition, bucket width, offset bucket): each range is clamped to its
-partition's span and cut into buckets of a width fitted to its length, so the join key spreads a
+joined on (topic, partition, bucket width, offset bucket): each range is clamped to the
+stretches of offsets its partition holds and cut into buckets of a width fitted to its length, so the join key spreads a
 hot partition over many tasks and a record is only compared with ranges that nearly reach it.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,16 +50,44 @@ def ranges_predicate(ranges: list[OffsetRange]) -> Column:
     return reduce(lambda a, b: a | b, terms, F.lit(False))
 
 
+def merge_ranges(ranges: list[OffsetRange]) -> list[OffsetRange]:
+    """The same offsets as ranges that neither overlap nor touch, without empty ones."""
+    out: list[OffsetRange] = []
+    for r in sorted((r for r in ranges if not r.empty), key=lambda r: (r.topic, r.partition, r.from_offset)):
+        last = out[-1] if out else None
+        if last and (last.topic, last.partition) == (r.topic, r.partition) and r.from_offset <= last.until_offset:
+            out[-1] = OffsetRange(r.topic, r.partition, last.from_offset, max(last.until_offset, r.until_offset))
+        else:
+            out.append(r)
+    return out
+
+
 def scan_ranges(log: DataFrame, ranges: list[OffsetRange]) -> DataFrame:
-    """The rows of ``log`` inside the ranges (repeated deliveries kept; callers de-duplicate)."""
-    if len([r for r in ranges if not r.empty]) <= LITERAL_RANGES:
+    """The rows of ``log`` inside any of the ranges, each once however many ranges hold it
+    (repeated deliveries kept; callers de-duplicate)."""
+    ranges = merge_ranges(ranges)
+    if len(ranges) <= LITERAL_RANGES:
         return log.where(ranges_predicate(ranges))
     spark = log.sparkSession
     frame = spark.createDataFrame(
-        [(r.topic, r.partition, r.from_offset, r.until_offset) for r in ranges if not r.empty],
+        [(r.topic, r.partition, r.from_offset, r.until_offset) for r in ranges],
         "topic string, partition int, from_offset long, until_offset long",
     )
-    return join_ranges(log, frame, []).drop("from_offset", "until_offset")
+    return join_ranges(log, frame, []).select(*log.columns)
+
+
+def stretches(log: DataFrame) -> DataFrame:
+    """The offsets each partition really holds, as (topic, partition, _lo, _hi) with _hi exclusive.
+    A jump over whole buckets of the widest width begins a new stretch, so ranges are never cut
+    into buckets for offsets that don't exist. Only one row a bucket is sorted."""
+    tp = ["topic", "partition"]
+    buckets = log.groupBy(*tp, F.shiftright("offset", JOIN_LEVELS[-1]).alias("_b")).agg(
+        F.min("offset").alias("_lo"), (F.max("offset") + 1).alias("_hi")
+    )
+    w = Window.partitionBy(*tp).orderBy("_b")
+    opens = F.coalesce(F.col("_b") - F.lag("_b").over(w) > 1, F.lit(True)).cast("int")
+    numbered = buckets.withColumn("_opens", opens).withColumn("_s", F.sum("_opens").over(w))
+    return numbered.groupBy(*tp, "_s").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")).drop("_s")
 
 
 def topic_bounds(ranges: DataFrame) -> Column:
@@ -105,7 +133,7 @@ def join_ranges(log: DataFrame, ranges: DataFrame, keep: list[str], records: lis
     bucket never meet all of that bucket's records."""
     tp = ["topic", "partition"]
     log = log.where(topic_bounds(ranges))
-    spans = log.groupBy(*tp).agg(F.min("offset").alias("_lo"), (F.max("offset") + 1).alias("_hi"))
+    spans = stretches(log)
     if records is not None:
         log = log.select(*tp, "offset", *records).distinct()
     clamped = (

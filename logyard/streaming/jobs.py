@@ -12,6 +12,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logyard import schemas
 from logyard.functions.codec import decode_utf8, printed_line
@@ -111,7 +112,7 @@ def group_consume(store: LogStore, groups: DataFrame) -> DataFrame:
     rejects table and not started."""
     catalogue_topics = store.catalogue().select("topic").distinct().withColumn("_known", F.lit(True))
     resolved = (
-        groups.select("group_id", "topic", start_policy(F.col("start_from")).alias("policy"))
+        groups.select("group_id", "topic", start_policy(F.col("start_from"), trim=False).alias("policy"))
         .dropDuplicates(["group_id", "topic"])
         .join(catalogue_topics, "topic", "left")
     )
@@ -154,7 +155,7 @@ def start_end_offsets(store: LogStore, base: str, available_now: bool = True) ->
 
 def current_stream_ends(spark: SparkSession, base: str) -> DataFrame:
     """The latest end per partition among the written updates (ends only ever grow)."""
-    updates = read_parquet(spark, f"{base}/updates", schemas.OFFSETS.add("batch_id", "long"))
+    updates = read_parquet(spark, f"{base}/updates", StructType([*schemas.OFFSETS.fields, StructField("batch_id", LongType())]))
     if updates is None:
         return spark.createDataFrame([], schemas.OFFSETS)
     return updates.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))

@@ -68,10 +68,11 @@ def test_partition_columns_read_correctly_from_an_empty_folder_start(spark):
 def test_groups_are_independent_and_resume(spark):
     groups = [
         ("g1", "edge", "earliest", dt.datetime(2026, 1, 1)),
-        ("g2", "edge", "Earliest ", dt.datetime(2026, 1, 1)),
+        ("g2", "edge", "Earliest", dt.datetime(2026, 1, 1)),
         ("g3", "edge", None, dt.datetime(2026, 1, 1)),
         ("g4", "nope", "earliest", dt.datetime(2026, 1, 1)),
         ("g5", "edge", "sometime", dt.datetime(2026, 1, 1)),
+        ("g6", "edge", "Earliest ", dt.datetime(2026, 1, 1)),
     ]
     store = make_store(spark, extra={"consumer_groups": (groups, schemas.GROUPS)})
     table = store.table("consumer_groups", schemas.GROUPS)
@@ -79,7 +80,7 @@ def test_groups_are_independent_and_resume(spark):
     per_group = {r.group_id: r["count"] for r in first.groupBy("group_id").count().collect()}
     assert per_group == {"g1": 6, "g2": 6}
     rejected = {r.group_id for r in spark.read.parquet(store.run_dir("groups", "_rejected")).collect()}
-    assert rejected == {"g4", "g5"}
+    assert rejected == {"g4", "g5", "g6"}
     publish_keyed(store, spark.createDataFrame([(9, "edge", "z", "new")], MSGS), "edge")
     again = j.group_consume(store, table)
     per_group = {r.group_id: r["count"] for r in again.groupBy("group_id").count().collect()}
