@@ -101,10 +101,6 @@ def payload_schema_decode(
     return typed.distinct()
 
 
-def run_payload_schema_decode(spark: SparkSession, tables_dir: str, topic: str = "payments") -> DataFrame:
-    return payload_schema_decode(open_store(spark, tables_dir, "payload_schema_decode").records(), topic, PAYMENTS_SCHEMA)
-
-
 def run_topic_select(spark: SparkSession, tables_dir: str, topic_arg: str = "PAYMENTS") -> DataFrame:
     return topic_select(open_store(spark, tables_dir, "topic_select").records(), topic_arg)
 

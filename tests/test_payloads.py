@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from logyard.functions.payloads import decode_payload
-from logyard.operators.records import PAYMENTS_SCHEMA, payload_schema_decode, run_payload_schema_decode
+from logyard.operators.offsets import open_store
+from logyard.operators.records import PAYMENTS_SCHEMA, payload_schema_decode
 from tests.edge import make_store
 
 FIELDS = ["payment_id", "order_id", "amount", "status", "method"]
@@ -47,7 +48,7 @@ def expected_payments(tables_dir):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_payments_match_python_json(spark, scale):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    got = run_payload_schema_decode(spark, tables)
+    got = payload_schema_decode(open_store(spark, tables, "payments").records(), "payments", PAYMENTS_SCHEMA)
     assert got.columns == ["topic", "partition", "offset", "key", *FIELDS, "decode_status"]
     rows = sorted((tuple(r) for r in got.collect()), key=lambda t: t[:3])
     assert rows == expected_payments(tables)
