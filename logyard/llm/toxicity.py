@@ -46,6 +46,7 @@ _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[65:91] = _SYMBOL[97:123] = np.arange(1, 27)
 _SYMBOL[128:192] = 28 + np.arange(64) % 4
 _SYMBOL[192:] = 27
+_SYMBOL_OF = _SYMBOL.tolist()
 _NOT_LETTER = _SYMBOL == 0
 _ASCII_LETTER = (_SYMBOL > 0) & (_SYMBOL < 27)
 _DIGIT, _MARK, _SEPARATOR = (np.isin(np.arange(256), [ord(c) for c in s]) for s in ("01345789", "@$!|+", ".-_*"))
@@ -115,7 +116,7 @@ class Restorer:
             for (a, b), (cost, path) in paths.items():
                 for out, extra in arcs:
                     x, y, total = a, b, cost + extra
-                    for symbol in _SYMBOL[list(out.encode())].tolist() if not out.isascii() else [ord(out) - 96 if out > " " else 0] if out else []:
+                    for symbol in (_SYMBOL_OF[byte] for byte in out.encode()):
                         total -= self.chances[x][y][symbol]
                         x, y = y, symbol
                     if (x, y) not in new or total < new[x, y][0]:
