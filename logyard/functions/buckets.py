@@ -46,84 +46,72 @@ def number_rows(df: DataFrame, group: list[str], order_col: str, out: str = "seq
     )
 
 
-def records_below(ids: DataFrame, points: DataFrame, keys: list[str], point_col: str = "point") -> DataFrame:
-    """For each row of ``points`` (topic, partition, point, and ``keys`` naming the row
-    uniquely), count the ids (distinct topic, partition, offset) of that partition with
-    offset < point. Adds column ``below``.
+def locate_points(ids: DataFrame, points: DataFrame) -> DataFrame:
+    """Where each distinct (topic, partition, point) of ``points`` falls among the ids (distinct
+    topic, partition, offset) of its partition. Adds ``below``, the number of ids under the
+    point, ``previous``, the greatest of them, and ``following``, the least id at or above it.
 
-    below = (records of all earlier buckets, by a running sum over per-bucket counts)
-          + (records of the point's own bucket under the point, by a running count over the
-             bucket's ids and points sorted together by offset).
-
-    Neither part pairs a point with the ids of its bucket, so the work grows with ids plus
-    points, not with their product, however many points fall in one bucket.
-    """
-    tp = ["topic", "partition"]
-    b = "_bucket"
-    pts = points.withColumn("_pk", F.struct(*[F.col(k) for k in keys])).withColumn(
-        b, bucket_of(F.col(point_col))
+    Ids and points of one bucket are sorted together and counted along the way; what lies in
+    other buckets comes from one row a bucket. A point given many times is located once, so a
+    partition in which very many ranges end is no heavier than another."""
+    tp, b = ["topic", "partition"], "_bucket"
+    marks = points.where(F.col("point").isNotNull()).select(*tp, F.col("point").alias("offset")).distinct()
+    both = (
+        ids.select(*tp, "offset", F.lit(1).alias("_id"))
+        .unionByName(marks.withColumn("_id", F.lit(0)))
+        .withColumn(b, bucket_of(F.col("offset")))
+        .withColumn("_at", F.when(F.col("_id") == 1, F.col("offset")))
     )
-    idb = ids.select(*tp, "offset").withColumn(b, bucket_of(F.col("offset")))
-    per_bucket = idb.groupBy(*tp, b).agg(F.count(F.lit(1)).alias("_n"))
-    marks = pts.select(*tp, b, "_pk").withColumn("_n", F.lit(None).cast("long"))
-    ordered = per_bucket.withColumn("_pk", F.lit(None).cast(pts.schema["_pk"].dataType)).unionByName(marks)
-    # A point's mark sorts before the bucket row of the same number, so it sums earlier buckets only.
-    running = F.sum("_n").over(
-        Window.partitionBy(*tp)
-        .orderBy(b, F.col("_pk").isNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = both.groupBy(*tp, b).agg(F.sum("_id").alias("_n"), F.min("_at").alias("_lo"), F.max("_at").alias("_hi"))
+    start, here = Window.unboundedPreceding, Window.currentRow
+    up = Window.partitionBy(*tp).orderBy(b).rowsBetween(start, -1)
+    down = Window.partitionBy(*tp).orderBy(F.col(b).desc()).rowsBetween(start, -1)
+    around = buckets.select(
+        *tp,
+        b,
+        F.coalesce(F.sum("_n").over(up), F.lit(0)).alias("_before"),
+        F.max("_hi").over(up).alias("_left"),
+        F.min("_lo").over(down).alias("_right"),
     )
-    earlier = (
-        ordered.withColumn("_earlier", F.coalesce(running, F.lit(0)))
-        .where(F.col("_pk").isNotNull())
-        .select("_pk", "_earlier")
+    # At an equal offset the point comes first on the way up and last on the way down, so the id
+    # there is not below it but follows it.
+    up = Window.partitionBy(*tp, b).orderBy("offset", "_id").rowsBetween(start, here)
+    down = Window.partitionBy(*tp, b).orderBy(F.col("offset").desc(), F.col("_id").desc()).rowsBetween(start, here)
+    placed = both.select(
+        *tp,
+        b,
+        "offset",
+        "_id",
+        F.sum("_id").over(up).alias("_inside"),
+        F.max("_at").over(up).alias("_previous"),
+        F.min("_at").over(down).alias("_following"),
     )
-    # Ids count 1 and points 0; at an equal offset a point sorts first, so the running count
-    # at a point is the number of ids of its bucket strictly below it.
-    in_bucket = idb.select(*tp, b, "offset", F.lit(None).cast(pts.schema["_pk"].dataType).alias("_pk"), F.lit(1).alias("_id"))
-    marked = pts.select(*tp, b, F.col(point_col).alias("offset"), "_pk", F.lit(0).alias("_id"))
-    inside = (
-        in_bucket.unionByName(marked)
-        .withColumn(
-            "_inside",
-            F.sum("_id").over(
-                Window.partitionBy(*tp, b)
-                .orderBy("offset", "_id")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
-        .where(F.col("_pk").isNotNull())
-        .select("_pk", "_inside")
-    )
-    total = F.coalesce(F.col("_earlier"), F.lit(0)) + F.coalesce(F.col("_inside"), F.lit(0))
     return (
-        pts.join(earlier, "_pk", "left")
-        .join(inside, "_pk", "left")
-        .withColumn("below", total.cast("long"))
-        .drop("_pk", b, "_earlier", "_inside")
+        placed.where(F.col("_id") == 0)
+        .join(around, [*tp, b])
+        .select(
+            *tp,
+            F.col("offset").alias("point"),
+            (F.col("_before") + F.col("_inside")).cast("long").alias("below"),
+            F.coalesce("_previous", "_left").alias("previous"),
+            F.coalesce("_following", "_right").alias("following"),
+        )
     )
 
 
 def count_in_ranges(
     ids: DataFrame,
     ranges: DataFrame,
-    keys: list[str],
     from_col: str = "from_offset",
     until_col: str = "until_offset",
     out: str = "records",
 ) -> DataFrame:
     """Add ``out`` = number of ids of the range's (topic, partition) with from <= offset < until,
-    0 for an empty or inverted range. ``ids`` holds distinct (topic, partition, offset);
-    ``keys`` name each range uniquely."""
-    ends = [(from_col, 0), (until_col, 1)]
-    pts = None
-    for c, side in ends:
-        p = ranges.select(*{*keys, "topic", "partition"}, F.col(c).alias("point"), F.lit(side).alias("_end"))
-        pts = p if pts is None else pts.unionByName(p)
-    ranked = (
-        records_below(ids, pts.where(F.col("point").isNotNull()), [*keys, "_end"])
-        .groupBy(*keys)
-        .agg(F.sum(F.when(F.col("_end") == 1, F.col("below")).otherwise(-F.col("below"))).alias("_diff"))
-    )
-    counted = F.when(F.col(from_col) < F.col(until_col), F.coalesce(F.col("_diff"), F.lit(0))).otherwise(F.lit(0))
-    return ranges.join(ranked, keys, "left").withColumn(out, counted.cast("long")).drop("_diff")
+    0 for an empty or inverted range. ``ids`` holds distinct (topic, partition, offset)."""
+    tp = ["topic", "partition"]
+    located = locate_points(ids, ranges.select(*tp, F.explode(F.array(from_col, until_col)).alias("point")))
+    counted = ranges
+    for end, below in ((from_col, "_below_from"), (until_col, "_below_until")):
+        counted = counted.join(located.select(*tp, F.col("point").alias(end), F.col("below").alias(below)), [*tp, end], "left")
+    inside = F.when(F.col(from_col) < F.col(until_col), F.col("_below_until") - F.col("_below_from"))
+    return counted.select(*ranges.columns, F.coalesce(inside, F.lit(0)).cast("long").alias(out))

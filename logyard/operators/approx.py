@@ -3,12 +3,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logyard.functions.codec import byte_length
 from logyard.operators.offsets import distinct_records, open_store
-from logyard.operators.profiles import key_counts
+from logyard.operators.profiles import hot_keys_topk
 
 # Relative standard deviation of the distinct-count sketch: 1 %, so 5 % is five deviations.
 DISTINCT_RSD = 0.01
@@ -41,16 +43,10 @@ def approx_value_size_quantiles(log: DataFrame) -> DataFrame:
 
 def approx_heavy_keys(log: DataFrame, share: float = 0.05) -> DataFrame:
     """Keys carrying at least ``share`` of their topic's records (unkeyed records count in the
-    total). Counted exactly in one scan with map-side partial counts, so the estimate has no
-    error and a hot key never lands whole in one task."""
-    counts = key_counts(log)
-    totals = counts.groupBy("topic").agg(F.sum("records").alias("_all"))
-    return (
-        counts.where(F.col("key").isNotNull())
-        .join(totals, "topic")
-        .where(F.col("records") >= F.lit(share) * F.col("_all"))
-        .select("topic", "key", F.col("records").cast("double").alias("records_estimate"))
-    )
+    total). At most 1 / share keys can, so they are among that many busiest ones. Counted exactly
+    in one scan with map-side partial counts, so a hot key never lands whole in one task."""
+    busiest = hot_keys_topk(log, math.ceil(1 / share))
+    return busiest.where(F.col("share") >= share).select("topic", "key", F.col("records").cast("double").alias("records_estimate"))
 
 
 APPROX_HEAVY_KEYS_SQL = """

@@ -24,9 +24,7 @@ def consumer_lag(history: DataFrame, catalogue: DataFrame, log: DataFrame) -> Da
     none), the end, the lag in offsets (negative past the end) and the records still pending."""
     ends = end_offsets(catalogue, log).withColumnRenamed("next_offset", "end_offset")
     lag = tracked_partitions(history, catalogue).join(ends, ["topic", "partition"])
-    counted = count_in_ranges(
-        distinct_records(log), lag, schemas.CURSOR_KEY, "next_offset", "end_offset", "pending_records"
-    )
+    counted = count_in_ranges(distinct_records(log), lag, "next_offset", "end_offset", "pending_records")
     return counted.select(
         *schemas.CURSOR_KEY,
         "has_cursor",

@@ -149,7 +149,7 @@ def offset_ranges(history: DataFrame, catalogue: DataFrame, log: DataFrame, sour
         .select("topic", "partition", F.col("next_offset").alias("from_offset"), "until_offset")
     )
     ids = distinct_records(log)
-    return count_in_ranges(ids, ranges, ["topic", "partition"]).select(
+    return count_in_ranges(ids, ranges).select(
         "topic", "partition", "from_offset", "until_offset", "records"
     )
 

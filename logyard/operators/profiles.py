@@ -192,20 +192,19 @@ def hot_keys_topk(log: DataFrame, k: int = 10) -> DataFrame:
     of all the topic's records, unkeyed ones included.
 
     Keys are first ranked within hash groups of a topic, keeping ``k`` per group, and only those
-    survivors are ranked per topic, so a topic with very many keys is never sorted in one task;
-    for small ``k`` each rank filter is also planned as a partial per-task top-k before its
-    shuffle."""
+    survivors are ranked per topic, so a topic with very many keys is never sorted in one task.
+    Unkeyed records are ranked last instead of being filtered out ahead: rankings and totals then
+    share one scan and one count of the keys."""
     counts = key_counts(log)
     totals = counts.groupBy("topic").agg(F.sum("records").alias("_all"))
-    order = [F.col("records").desc(), F.col("key").asc()]
+    order = [F.col("key").isNull(), F.col("records").desc(), F.col("key").asc()]
     grouped = Window.partitionBy("topic", F.pmod(F.xxhash64("key"), F.lit(TOPK_GROUPS))).orderBy(*order)
     w = Window.partitionBy("topic").orderBy(*order)
     return (
-        counts.where(F.col("key").isNotNull())
-        .withColumn("_r", F.row_number().over(grouped))
+        counts.withColumn("_r", F.row_number().over(grouped))
         .where(F.col("_r") <= k)
         .withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
+        .where((F.col("rank") <= k) & F.col("key").isNotNull())
         .join(totals, "topic")
         .select(
             "topic",

@@ -60,15 +60,31 @@ FROM n WHERE nx > "offset" + 1
 """
 
 
+def payload_digest() -> F.Column:
+    """SHA-256 of a record's key and value. The key's length goes first and a null counts as
+    other than empty, so different pairs never give the same bytes."""
+    size = F.coalesce(F.octet_length("key").cast("string"), F.lit("none"))
+    kind = F.when(F.col("value").isNull(), ":none:").otherwise(":some:")
+    empty = F.lit(b"")
+    text = F.concat(F.encode(F.concat(size, kind), "UTF-8"), F.coalesce("key", empty), F.coalesce("value", empty))
+    return F.unhex(F.sha2(text, 256))
+
+
 def payload_dedup(log: DataFrame) -> DataFrame:
     """One record per topic and distinct (key, value) bytes, null equal to null and empty not
-    null: the earliest by timestamp, then partition, then offset; with the group's size."""
-    first = F.min(F.struct("timestamp", "partition", "offset"))
-    return (
-        distinct_records(log, "key", "value", "timestamp")
-        .groupBy("topic", "key", "value")
-        .agg(first.alias("_k"), F.count(F.lit(1)).alias("copies"))
-        .select("topic", "_k.partition", "_k.offset", "key", "value", "copies")
+    null: the earliest by timestamp, then partition, then offset; with the group's size.
+
+    Groups are found by digest, so only the kept records' payloads are moved, and once."""
+    record = F.struct("timestamp", "partition", "offset")
+    kept = (
+        distinct_records(log.withColumn("_digest", payload_digest()), "_digest", "timestamp")
+        .groupBy("topic", "_digest")
+        .agg(F.min(record).alias("_k"), F.count(F.lit(1)).alias("copies"))
+        .select("topic", "_k.partition", "_k.offset", "copies")
+    )
+    payloads = log.select("topic", "partition", "offset", "key", "value")
+    return payloads.join(kept, ["topic", "partition", "offset"]).distinct().select(
+        "topic", "partition", "offset", "key", "value", "copies"
     )
 
 

@@ -141,7 +141,7 @@ class LogStore:
         Large batches of commits (one per request of a replay) are written in parallel and
         become visible together when the write job commits."""
         rows = commit.select(*schemas.CURSORS.names)
-        rows = rows.coalesce(1) if single_file else rows.repartition("source_type", "topic")
+        rows = rows.coalesce(1) if single_file else rows.hint("rebalance")
         rows.write.mode("append").parquet(self.cursor_dir)
 
     def _ensure_log_dir(self) -> None:

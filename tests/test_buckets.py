@@ -6,7 +6,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logyard.functions.buckets import BUCKET_BITS, count_in_ranges, number_rows
+from logyard.functions.buckets import BUCKET_BITS, count_in_ranges, locate_points, number_rows
 
 STEP = 1 << BUCKET_BITS
 
@@ -36,7 +36,7 @@ def test_count_in_ranges_matches_brute_force(spark, ids, bounds):
     ranges_df = spark.createDataFrame(
         ranges, "range_id int, topic string, partition int, from_offset long, until_offset long"
     )
-    got = {(r.range_id,): r.records for r in count_in_ranges(ids_df, ranges_df, ["range_id"]).collect()}
+    got = {(r.range_id,): r.records for r in count_in_ranges(ids_df, ranges_df).collect()}
     assert got == brute_counts(ids, ranges)
 
 
@@ -55,10 +55,26 @@ def test_count_in_ranges_with_many_points_in_one_bucket(spark):
     ranges_df = spark.createDataFrame(
         ranges, "range_id int, topic string, partition int, from_offset long, until_offset long"
     )
-    got = {(r.range_id,): r.records for r in count_in_ranges(ids_df, ranges_df, ["range_id"]).collect()}
+    got = {(r.range_id,): r.records for r in count_in_ranges(ids_df, ranges_df).collect()}
     assert got == brute_counts(ids, ranges)
 
 
+def test_points_find_their_neighbours_across_buckets(spark):
+    ids = [("a", 0, o) for o in AROUND[1::2]]
+    points = [("a", 0, p) for p in (*AROUND, STEP * 4, 1 << 40)] + [("a", 1, 5), ("a", 0, 1), ("a", 0, None)]
+    located = locate_points(
+        spark.createDataFrame(ids, "topic string, partition int, offset long"),
+        spark.createDataFrame(points, "topic string, partition int, point long"),
+    )
+    want = set()
+    for t, p, point in points[:-1]:
+        offsets = [o for tt, pp, o in ids if (tt, pp) == (t, p)]
+        below, above = [o for o in offsets if o < point], [o for o in offsets if o >= point]
+        want.add((t, p, point, len(below), max(below, default=None), min(above, default=None)))
+    got = [tuple(r) for r in located.collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_number_rows_across_buckets(spark):
     rows = [("g", o) for o in AROUND] + [("h", o) for o in AROUND[::3]]
     df = spark.createDataFrame(rows, "g string, o long")
