@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def route_partition(key_text: Column, seq: Column, partitions: Column) -> Column:
-    routing_text = F.coalesce(key_text, seq.cast("string"))
-    head = F.conv(F.substring(F.md5(routing_text.cast("binary")), 1, 8), 16, 10).cast("long")
+def route_partition(key: Column, seq: Column, partitions: Column) -> Column:
+    routed = F.coalesce(key.cast("binary"), seq.cast("string").cast("binary"))
+    head = F.conv(F.substring(F.md5(routed), 1, 8), 16, 10).cast("long")
     return F.pmod(head, partitions.cast("long")).cast("int")

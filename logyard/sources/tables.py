@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 
 from logyard import schemas
 
+#: Files a stream reads at once from each segment of the log.
+FILES_PER_BATCH = 1000
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """Read a Parquet path with an explicit schema, or None if the path does not exist yet."""
@@ -94,10 +97,12 @@ class LogStore:
             return self.spark.createDataFrame([], schemas.RECORDS)
         return union_all(frames)
 
-    def records_stream(self) -> DataFrame:
-        """The same rows as an unbounded stream; files landing later arrive in later batches."""
+    def records_stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The same rows as an unbounded stream; files landing later arrive in later batches.
+        A batch takes at most ``files_per_batch`` files of each segment, so a reader that starts
+        far behind catches up in batches of bounded size."""
         self._ensure_log_dir()
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         frames = [
             reader.schema(schemas.RECORDS).parquet(stream_glob(p)) for p in self.log_segments
         ]
@@ -124,12 +129,13 @@ class LogStore:
         return self.spark.read.schema(schema).parquet(self.extra_tables[name])
 
     # -- writes ----------------------------------------------------------------------------
-    def append_records(self, records: DataFrame) -> None:
-        """Append records to the log folder, laid out by topic and partition, offset-sorted."""
+    def append_records(self, records: DataFrame, in_order: bool = False) -> None:
+        """Append records to the log folder, laid out by topic and partition, offset-sorted.
+        Rows that already lie ``in_order`` across the tasks aren't moved between them again."""
+        rows = records.select(*schemas.RECORD_COLUMNS)
         (
-            records.select(*schemas.RECORD_COLUMNS)
-            .repartitionByRange("topic", "partition", "offset")
-            .sortWithinPartitions("topic", "partition", "offset")
+            (rows if in_order else rows.repartitionByRange(*schemas.RECORD_ID))
+            .sortWithinPartitions(*schemas.RECORD_ID)
             .write.mode("append")
             .partitionBy(*schemas.LAYOUT_COLUMNS)
             .parquet(self.log_dir)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +21,7 @@ from logyard.operators.cursors import require_topic
 from logyard.operators.lag import start_policy
 from logyard.operators.offsets import open_store, tracked_partitions
 from logyard.plans.publishing import sequence_publish
-from logyard.sources.tables import LogStore, read_parquet
+from logyard.sources.tables import FILES_PER_BATCH, LogStore, read_parquet
 from logyard.streaming.reader import subscribe
 from logyard.streaming.sinks import read_batches, start_batches
 
@@ -56,14 +57,21 @@ def stream_subscribe(store: LogStore, topic: str, start: str = "earliest", name:
     )
 
 
-def start_stream_extract(store: LogStore, topic_arg: str, processing_time: str = EXTRACT_INTERVAL) -> tuple[StreamingQuery, str]:
-    """Tail ``topic_arg`` (lower-cased; unknown topics fail) from the earliest record and write
-    each non-empty micro-batch of decoded values under its batch id, every ``processing_time``.
+def start_stream_extract(
+    store: LogStore,
+    topic_arg: str,
+    start: str = "earliest",
+    processing_time: str = EXTRACT_INTERVAL,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> tuple[StreamingQuery, str]:
+    """Tail ``topic_arg`` (lower-cased; unknown topics fail) and write each non-empty micro-batch
+    of decoded values under its batch id, every ``processing_time``. ``start`` is 'earliest', or
+    'latest' for only what arrives after the first start, also while the stream is stopped.
     Returns the running query and its output folder."""
     topic = topic_arg.lower()
     require_topic(store.catalogue(), topic)
-    base = store.run_dir("streams", "extract", _name(topic))
-    stream = subscribe(store, topic, "earliest").select(*schemas.RECORD_ID, "value")
+    base = store.run_dir("streams", f"extract-{start}", _name(topic))
+    stream = subscribe(store, topic, start, f"{base}/positions", files_per_batch).select(*schemas.RECORD_ID, "value")
 
     def project(rows: DataFrame) -> DataFrame:
         return rows.select("partition", "offset", decode_utf8("value").alias("value"))
@@ -72,8 +80,9 @@ def start_stream_extract(store: LogStore, topic_arg: str, processing_time: str =
     return query, f"{base}/values"
 
 
-def stream_extract(store: LogStore, topic_arg: str) -> DataFrame:
-    query, out = start_stream_extract(store, topic_arg)
+def stream_extract(store: LogStore, topic_arg: str, start: str = "earliest", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read all that the tail of ``topic_arg`` has waiting, then stop; return all it ever wrote."""
+    query, out = start_stream_extract(store, topic_arg, start, files_per_batch=files_per_batch)
     drain(query)
     return read_batches(store.spark, out, "partition int, offset long, value string").select("partition", "offset", "value")
 
@@ -119,9 +128,15 @@ def group_consume(store: LogStore, groups: DataFrame) -> DataFrame:
     rejected = resolved.where(F.col("_known").isNull() | (F.col("policy") == "invalid"))
     rejected.select("group_id", "topic", "policy").write.mode("overwrite").parquet(store.run_dir("groups", "_rejected"))
     accepted = resolved.where(F.col("_known") & (F.col("policy") != "invalid")).select("group_id", "topic", "policy")
-    started = [_group_stream(store, g.group_id, g.topic, g.policy) for g in accepted.collect()]
-    for query, _ in started:
-        query.awaitTermination()
+    chosen = accepted.collect()
+    started = [_group_stream(store, g.group_id, g.topic, g.policy) for g in chosen]
+    for g, (query, _) in zip(chosen, started):
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            for other, _ in started:
+                other.stop()
+            raise RuntimeError(f"group {g.group_id!r} failed on topic {g.topic!r}; all groups were stopped") from failure
     schema = "group_id string, topic string, partition int, offset long, line string"
     frames = [read_batches(store.spark, out, schema).drop("batch_id") for _, out in started]
     if not frames:

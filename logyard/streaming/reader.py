@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logyard.operators.offsets import partition_ends
-from logyard.sources.tables import LogStore, read_parquet
+from logyard.sources.tables import FILES_PER_BATCH, LogStore, read_parquet
 
 START_POLICIES = ("earliest", "latest")
 
@@ -30,14 +30,20 @@ def start_positions(store: LogStore, topic: str, path: str) -> DataFrame:
     return saved
 
 
-def subscribe(store: LogStore, topic: str, start: str = "latest", positions_path: str | None = None) -> DataFrame:
+def subscribe(
+    store: LogStore,
+    topic: str,
+    start: str = "latest",
+    positions_path: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Every partition of ``topic`` (exact name) as a stream of raw connector rows.
 
     ``start`` is 'earliest' (from the first retained record) or 'latest' (only records appended
     after the reader first started; needs ``positions_path``, kept beside the checkpoint)."""
     if start not in START_POLICIES:
         raise ValueError(f"unknown start position {start!r}")
-    stream = store.records_stream().where(F.col("topic") == F.lit(topic))
+    stream = store.records_stream(files_per_batch).where(F.col("topic") == F.lit(topic))
     if start == "earliest":
         return stream
     if positions_path is None:

@@ -4,7 +4,7 @@ Each non-empty micro-batch is written under its own ``batch_id=<id>`` folder wit
 a retried batch replaces its own output. The source can deliver a record more than once (the
 landed log is at-least-once), so a batch keeps one row per record and drops the records that an
 earlier batch already wrote. That check reads only the identity columns of earlier batches
-within the batch's offset bounds; the sink itself is the de-duplication state, so no streaming
+within the batch's offset bounds, and copies of a record are equal in every column; the sink itself is the de-duplication state, so no streaming
 state grows with the log.
 """
 
@@ -32,9 +32,9 @@ def new_records(batch: DataFrame, batch_id: int, out_dir: str, id_cols: list[str
     small row per partition of the batch), so a partition far ahead of or behind the others
     does not widen the read for all of them."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(id_cols)
+    fresh = batch.distinct()
     part_cols = [c for c in id_cols if c != "offset"]
-    bounds = fresh.groupBy(*part_cols).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    bounds = batch.groupBy(*part_cols).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
     if not bounds:
         return None
     id_schema = batch.select(*id_cols).schema.add("batch_id", "long")
@@ -64,19 +64,15 @@ def batch_writer(
     """A foreachBatch function writing each batch's new records under ``batch_id=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rows = new_records(batch, batch_id, out_dir, id_cols)
-            if rows is None:
-                return
-            if project is not None:
-                rows = project(rows)
-            missing = [c for c in id_cols if c not in rows.columns]
-            if missing:
-                raise ValueError(f"a batch sink must keep its identity columns; {missing} were dropped")
-            rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        rows = new_records(batch, batch_id, out_dir, id_cols)
+        if rows is None:
+            return
+        if project is not None:
+            rows = project(rows)
+        missing = [c for c in id_cols if c not in rows.columns]
+        if missing:
+            raise ValueError(f"a batch sink must keep its identity columns; {missing} were dropped")
+        rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     return write
 
