@@ -11,7 +11,9 @@ from logyard import schemas
 from logyard.operators import approx, lag, offsets, profiles, quality, records
 from logyard.operators.offsets import open_store
 from logyard.plans import extract as x
+from logyard.sources.ranges import scan_ranges
 from tests.conftest import data_root
+from tests.edge import EDGE_ENDS, make_store
 
 
 def plan(df) -> str:
@@ -68,6 +70,30 @@ def test_top_k_is_limited_before_the_shuffle(spark, tables):
     assert "WindowGroupLimit" in text
 
 
+@pytest.mark.parametrize("fn", [profiles.run_hot_keys_topk, approx.run_approx_heavy_keys], ids=lambda f: f.__name__)
+def test_keys_and_totals_come_from_one_scan(spark, tables, fn):
+    df = fn(spark, tables)
+    df.collect()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    final = buf.getvalue().split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final and final.count("FileScan") == 1
+
+
+def test_ends_are_sought_from_the_cursors_on(spark, monkeypatch):
+    sought = []
+
+    def scan(log, ranges):
+        sought.append({r.partition: r.from_offset for r in ranges})
+        return scan_ranges(log, ranges)
+
+    monkeypatch.setattr(x, "scan_ranges", scan)
+    beyond = 1 << 40
+    assert x.catalogue_ends(make_store(spark), "edge", {0: 5, 1: beyond}) == EDGE_ENDS
+    assert sought == [{0: 5, 1: beyond, 2: 0}, {1: 0}]
+
+
 def test_record_deduplication_is_a_hash_aggregate(spark, tables):
     text = plan(x.run_preview_extract(spark, tables))
     assert "HashAggregate" in text and "SortAggregate" not in text
