@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logyard import schemas
 from logyard.sources.ranges import OffsetRange
@@ -49,30 +48,38 @@ def read_options(bootstrap: str, ranges: list[OffsetRange], extra: dict[str, str
         "startingOffsets": offsets_json(live, end=False),
         "endingOffsets": offsets_json(live, end=True),
         "failOnDataLoss": "true",
+        "includeHeaders": "true",
         **(extra or {}),
     }
 
 
+def as_records(rows: DataFrame) -> DataFrame:
+    """The connector's rows with the columns of the log table, headers included."""
+    return rows.withColumnRenamed("timestampType", "timestamp_type").select(*schemas.RECORD_COLUMNS)
+
+
 def broker_read(spark: SparkSession, bootstrap: str, ranges: list[OffsetRange], extra: dict[str, str] | None = None) -> DataFrame:
     """The records of the ranges, read from the broker in one bounded batch."""
     if all(r.empty for r in ranges):
         return spark.createDataFrame([], schemas.RECORDS)
-    df = spark.read.format(FORMAT).options(**read_options(bootstrap, ranges, extra)).load()
-    return df.select(
-        "offset", "key", "value", "topic", "partition", "timestamp", F.col("timestampType").alias("timestamp_type"),
-        F.lit(None).cast(schemas.RECORDS["headers"].dataType).alias("headers"),
-    )
+    return as_records(spark.read.format(FORMAT).options(**read_options(bootstrap, ranges, extra)).load())
 
 
 def stream_options(bootstrap: str, topic: str, start: str, extra: dict[str, str] | None = None) -> dict[str, str]:
     if start not in ("earliest", "latest"):
         raise ValueError(f"unknown start position {start!r}")
-    return {"kafka.bootstrap.servers": bootstrap, "subscribe": topic, "startingOffsets": start, **(extra or {})}
+    return {
+        "kafka.bootstrap.servers": bootstrap,
+        "subscribe": topic,
+        "startingOffsets": start,
+        "includeHeaders": "true",
+        **(extra or {}),
+    }
 
 
 def broker_stream(spark: SparkSession, bootstrap: str, topic: str, start: str = "latest") -> DataFrame:
     """Every partition of ``topic`` as a stream; progress lives in the query's checkpoint."""
-    return spark.readStream.format(FORMAT).options(**stream_options(bootstrap, topic, start)).load()
+    return as_records(spark.readStream.format(FORMAT).options(**stream_options(bootstrap, topic, start)).load())
 
 
 def broker_write(records: DataFrame, bootstrap: str) -> None:

@@ -4,8 +4,10 @@ import json
 
 import pytest
 
-from logyard.sources.broker import read_options, stream_options
+from logyard import schemas
+from logyard.sources.broker import as_records, read_options, stream_options
 from logyard.sources.ranges import OffsetRange
+from tests.edge import T0
 
 
 def test_bounded_read_options_name_every_non_empty_range():
@@ -30,3 +32,16 @@ def test_stream_start_policy():
     assert stream_options("b", "t", "earliest")["startingOffsets"] == "earliest"
     with pytest.raises(ValueError):
         stream_options("b", "t", "Earliest")
+
+
+def test_connector_rows_become_log_records(spark):
+    # A made-up row in the column order of the connector.
+    row = (b"k", b"v", "t", 0, 7, T0, 1, [("source", b"app")])
+    kind = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int, headers array<struct<key: string, value: binary>>"
+    )
+    records = as_records(spark.createDataFrame([row], kind))
+    assert [(f.name, f.dataType) for f in records.schema] == [(f.name, f.dataType) for f in schemas.RECORDS]
+    found = records.first()
+    assert (found.offset, found.timestamp_type, found.headers[0].key) == (7, 1, "source")
