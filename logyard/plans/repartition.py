@@ -57,8 +57,8 @@ def repartition_topic(store: LogStore, topic: str, target: str, partitions: int)
         .sortWithinPartitions(*order)
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    path = store.run_dir("repartition", "sorted")
-    sorted_rows.write.mode("overwrite").parquet(path)
+    path = store.fresh_dir("repartition")
+    sorted_rows.write.parquet(path)
     rows = store.spark.read.parquet(path).withColumn("_task", F.shiftright("_row", _PLACE_BITS))
     # One row for each task and partition that meet, and the tasks of a partition follow each other.
     parts = rows.groupBy("partition", "_task").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))

@@ -80,8 +80,8 @@ def skipped_records(log: DataFrame, unread: DataFrame) -> DataFrame:
 def skipped_records_report(store: LogStore) -> DataFrame:
     """The records that sources would have skipped once all valid requests had run in order.
     Nothing is extracted or committed; the stretches are written so that they're found once."""
-    path = store.run_dir("skipped", "unread")
-    unread_stretches(plan_replay(store, validated_requests(store)), store.cursor_history()).write.mode("overwrite").parquet(path)
+    path = store.fresh_dir("skipped")
+    unread_stretches(plan_replay(store, validated_requests(store)), store.cursor_history()).write.parquet(path)
     return skipped_records(store.records(), store.spark.read.parquet(path))
 
 

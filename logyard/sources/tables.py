@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,10 @@ class LogStore:
     def run_dir(self, *parts: str) -> str:
         return "/".join([self.work_dir, "runs", *parts])
 
+    def fresh_dir(self, *parts: str) -> str:
+        """A run folder that nothing else writes to, for tables that a result goes on reading."""
+        return self.run_dir(*parts, uuid4().hex)
+
     # -- reads -----------------------------------------------------------------------------
     def records(self) -> DataFrame:
         """Every landed and appended record row, repeated deliveries included."""
