@@ -3,22 +3,24 @@
 Every document is measured once (words, symbols, repeated lines, repeated word windows). Plain
 base rules reject texts that are too short or mostly repeated. The other rules each compare one
 share with a cutoff, and the cutoffs are chosen on labelled documents, separately in each stratum
-(language by default): a cutoff counts only if an exact binomial test shows that it rejects at
-most an agreed share of good documents. Cutoffs are tried from lenient to strict and the trial
-stops at the first that fails, so they need no correction among themselves; the level is divided
-by the number of strata and rules. A rule without a proven cutoff rejects nothing there.
+(language by default): cutoffs count only if an exact binomial test shows that all rules together
+reject at most an agreed share of good documents. The rules are tightened in turn, in an order that
+only the poor documents decide, and the trial stops at the first test that fails, so the tests need
+no correction among themselves; the level is divided by the number of strata alone. Strata with too
+few good labelled documents for any proof are pooled and share their cutoffs.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from logyard.llm.tables import add_from_text, free_name, one_label_each, read_table, stored
 from logyard.llm.words import SPACE, combine, hash_spans, mix, split_words, sum_by_text
@@ -124,7 +126,7 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, max_rejected: float, level:
     None if no cutoff is proven or none rejects a larger share of the bad."""
     best, chosen = 0.0, None
     n, n_bad = int(good.sum()), max(1, int(bad.sum()))
-    for cutoff in range(STEPS, -1, -1):
+    for cutoff in range(len(good) - 2, -1, -1):
         lost = int(good[cutoff + 1 :].sum())
         if not n or at_most(lost, n, max_rejected) > level:
             break
@@ -134,6 +136,40 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, max_rejected: float, level:
     return chosen
 
 
+def order_steps(poor: np.ndarray) -> np.ndarray:
+    """Rank the steps of all rules, given how many poor documents lie at each (rules x steps): those
+    of higher rank are rejected first, those of rank 0 never. Next in turn is always the rule that
+    catches the most further poor documents for each step that its cutoff is lowered."""
+    ranks = np.zeros(poor.shape, np.int64)
+    tops, next_rank = [poor.shape[1]] * len(poor), poor.size
+    while True:
+        moves = []
+        for rule, counts in enumerate(poor):
+            caught = np.cumsum(counts[1 : tops[rule]][::-1])
+            if caught.any():
+                rate = caught / np.arange(1, len(caught) + 1)
+                moves.append((rate.max(), -rule, int(rate.argmax()) + 1))
+        if not moves:
+            return ranks
+        _, rule, n = max(moves)
+        tops[-rule] -= n
+        ranks[-rule, tops[-rule] : tops[-rule] + n] = np.arange(next_rank - n, next_rank)
+        next_rank -= n
+
+
+def pool_small(n_good: dict, max_rejected: float, level: float) -> list[list]:
+    """Group strata so that each group has enough good documents to prove a cutoff that rejects none
+    of them. As many of the largest as possible stand alone and the others are pooled; strata
+    without good documents are left out, as nothing could be proven for them."""
+    names = sorted((s for s, n in n_good.items() if n), key=lambda s: (-n_good[s], str(s)))
+    for alone in range(len(names), -1, -1):
+        groups = [[s] for s in names[:alone]] + [names[alone:]] * (alone < len(names))
+        smallest = min((sum(n_good[s] for s in g) for g in groups[-2:]), default=0)
+        if groups and at_most(0, smallest, max_rejected) <= level / len(groups):
+            return groups
+    return []
+
+
 @dataclass
 class Cutoffs:
     """Step above which each rule rejects, by stratum and rule."""
@@ -153,19 +189,38 @@ def fit_cutoffs(
     """Choose cutoffs from ``measured`` (doc_id, stratum, m) and ``labels`` (doc_id, quality).
 
     With probability 1 - level, all rules together reject at most ``max_false_rejection`` of the
-    good documents (quality 1) in every stratum. Documents that the base rules reject don't count."""
+    good documents (quality 1) in every stratum, pooled strata counting as one. Documents that the
+    base rules reject don't count."""
     known = measured.join(one_label_each(labels, "quality"), "doc_id").where(~base_failed(F.col("m")))
-    each = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), step(F.col("m"), r).alias("step")) for r in RULES]))
-    counts = known.select("stratum", "label", each.alias("x")).groupBy("stratum", "label", "x.rule", "x.step").count()
-    tables: dict = {}
-    for row in counts.collect():  # at most strata x rules x 2 x (STEPS + 2) rows
-        pair = tables.setdefault((row["stratum"], row["rule"]), np.zeros((2, STEPS + 2), np.int64))
-        pair[int(row["label"] > 0), row["step"]] += row["count"]
+    steps = F.array(*[step(F.col("m"), r) for r in RULES])
+    known = stored(known.select("stratum", (F.col("label") > 0).alias("good"), steps.alias("steps")), "labelled-steps")
+    counts = known.select("stratum", "good", F.posexplode("steps").alias("rule", "step"))
+    n_good: Counter = Counter()
+    poor: dict = {}
+    for row in counts.groupBy("stratum", "good", "rule", "step").count().collect():  # at most strata x rules x 2 x (STEPS + 2) rows
+        if row["good"]:
+            n_good[row["stratum"]] += row["count"] * (row["rule"] == 0)
+        else:
+            poor.setdefault(row["stratum"], np.zeros((len(RULES), STEPS + 2), np.int64))[row["rule"], row["step"]] += row["count"]
+
     out = Cutoffs()
-    for key, (bad, good) in tables.items():
-        cutoff = choose_cutoff(good, bad, max_false_rejection / len(RULES), level / len(tables))
-        if cutoff is not None:
-            out.steps[key] = cutoff
+    groups = pool_small(n_good, max_false_rejection, level)
+    ranks = [order_steps(sum((poor[s] for s in g if s in poor), np.zeros((len(RULES), STEPS + 2), np.int64))) for g in groups]
+    if not groups:
+        return out
+    kind = StructType([StructField("of", measured.schema["stratum"].dataType), StructField("group", LongType()), StructField("ranks", ArrayType(ArrayType(LongType())))])
+    table = measured.sparkSession.createDataFrame([(s, i, ranks[i].tolist()) for i, g in enumerate(groups) for s in g], kind)
+    ranked = known.join(F.broadcast(table), F.col("stratum").eqNullSafe(F.col("of")))
+    # The first of its shares to be rejected decides a document's rank.
+    rank = F.greatest(*[F.get(F.get("ranks", F.lit(i)), F.get("steps", F.lit(i))) for i in range(len(RULES))])
+    found = np.zeros((len(groups), 2, len(RULES) * (STEPS + 2)), np.int64)
+    for row in ranked.groupBy("group", "good", rank.alias("rank")).count().collect():  # at most as many rows as found has places
+        found[row["group"], int(row["good"]), row["rank"]] = row["count"]
+    for group, rank_of, (bad, good) in zip(groups, ranks, found):
+        cutoff = choose_cutoff(good, bad, max_false_rejection, level / len(groups))
+        for rule, rejected in zip(RULES, rank_of > (len(good) if cutoff is None else cutoff)):
+            if rejected.any():
+                out.steps.update({(s, rule): int(rejected.argmax()) - 1 for s in group})
     return out
 
 

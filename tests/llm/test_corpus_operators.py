@@ -83,6 +83,28 @@ def test_cutoffs_are_proven_or_absent():
     assert quality_rules.at_most(1, 3, 0.5) == pytest.approx(0.5)
 
 
+def test_small_strata_get_cutoffs_too(spark):
+    # Made-up counts: four languages with a few hundred good documents, two with far fewer.
+    sizes = {"aa": 900, "bb": 300, "cc": 300, None: 300, "dd": 150, "ee": 150}
+    clean, noisy = (100, 500, 0, 10, 0, 0), (100, 500, 40, 10, 0, 0)
+    marks = [(name, clean, 1) for name, n in sizes.items() for _ in range(n)] + [(name, noisy, 0) for name in sizes for _ in range(20)]
+    marks += [("ff", noisy, 0)] * 20  # nothing is known about good documents of this one
+    rows = [(i, name, m) for i, (name, m, _) in enumerate(marks)]
+    measured = spark.createDataFrame(rows, f"doc_id long, stratum string, m struct<{', '.join(f'{m}: long' for m in quality_rules.MEASURES)}>")
+    labels = spark.createDataFrame([(i, good) for i, (_, _, good) in enumerate(marks)], "doc_id long, quality int")
+    cutoffs = quality_rules.fit_cutoffs(measured, labels)
+    rejected = measured.where(cutoffs.rejects(F.col("m"), F.col("stratum"))).groupBy("stratum").count().collect()
+    assert {r[0]: r[1] for r in rejected} == dict.fromkeys(sizes, 20)
+
+
+def test_steps_are_ranked_by_the_poor_they_catch():
+    poor = np.zeros((2, 10), int)
+    poor[0, 5], poor[1, 8], poor[1, 2] = 50, 10, 1
+    ranks = quality_rules.order_steps(poor)
+    assert (np.diff(ranks) >= 0).all() and not ranks[0, :5].any() and not ranks[1, :2].any()
+    assert ranks[0, 5] > ranks[1, 9] and ranks[1, 8] > ranks[1, 7] > 0
+
+
 def test_rules_keep_columns_and_good_documents(docs, no_docs, rows, spark):
     labels = spark.createDataFrame([(r[0], 1) for r in rows if r[0]], "doc_id long, quality int")
     kept = quality_rules.keep_good(docs, labels)
