@@ -4,10 +4,14 @@ Texts and templates are reduced to lower-case letters and digits and compared by
 coefficient of their word pairs, so line breaks, comment signs and small changes don't matter.
 A stretch of text whose size differs too much from a template's can't be alike enough, and a text
 with too few of a template's word pairs can't hold it: both are passed over without comparing.
+
+Licences of one family differ in a word or a number only ("Lesser", "version 2"), which likeness
+hardly notices. A stretch therefore also has to agree with its template in all such marks.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -44,19 +48,6 @@ TEMPLATES = [
         " conditions: The above copyright notice and this permission notice shall be included in all copies or"
         " substantial portions of the Software.",
     ),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-        " option) any later version.",
-    ),
-    (
-        "GPL-2.0-or-later",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
-        " option) any later version.",
-    ),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
@@ -77,14 +68,113 @@ TEMPLATES = [
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC0-1.0", "Released under CC0 1.0 Universal."),
+    ("CC0-1.0", "This work is licensed under a Creative Commons CC0 1.0 Universal License."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+    ("BSD", "Released under the BSD License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    (
+        "MPL-1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use'
+        " this file except in compliance with the License. You may obtain a copy of the License at"
+        " http://www.mozilla.org/MPL/",
+    ),
+    (
+        "CDDL-1.0",
+        "The contents of this file are subject to the terms of the Common Development and Distribution License (the"
+        ' "License"). You may not use this file except in compliance with the License.',
+    ),
+    ("EPL-1.0", "Licensed under the Eclipse Public License, version 1.0."),
+    ("EPL-2.0", "Licensed under the Eclipse Public License, version 2.0."),
+    (
+        "EPL-1.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+        " v1.0 which accompanies this distribution, and is available at",
+    ),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+        " 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Artistic-2.0", "Licensed under the Artistic License 2.0."),
+    (
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held"
+        " liable for any damages arising from the use of this software. Permission is granted to anyone to use this"
+        " software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+    ),
 ]
 
+
+def gnu_wordings() -> list[tuple[str, str]]:
+    """Notices of the GNU licences, with and without later versions; a notice without a version allows all."""
+    kinds = [
+        ("GPL", "General Public License", ("1.0", "2.0", "3.0")),
+        ("LGPL", "Library General Public License", ("2.0",)),
+        ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+        ("AGPL", "Affero General Public License", ("3.0",)),
+    ]
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    by = "as published by the Free Software Foundation"
+    out = []
+    for short, name, versions in kinds:
+        out.append((f"{short}-{versions[0]}-or-later", f"This work is licensed under the GNU {name}."))
+        for full in versions:
+            v, only = full.removesuffix(".0"), f"{short}-{full}-only"
+            later = f"either version {v} of the License, or (at your option) any later version."
+            out += [
+                (f"{short}-{full}-or-later", f"{free} {name} {by}, {later}"),
+                (only, f"{free} {name} {by}, version {v} of the License."),
+                (only, f"{free} {name} version {v} {by}."),
+                *((only, f"This work is {how} under the GNU {name}, version {v}.") for how in ("licensed", "distributed", "released")),
+                (only, f"This work is licensed under the GNU {name} v{full}."),
+                (only, f"This work is licensed under the GNU {name} v{v}."),
+                (only, f"Licensed under the {short}v{v}."),
+                (only, f"Licensed under the GNU {short}v{v}."),
+            ]
+    document = "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation"
+    for v in ("1.1", "1.2", "1.3"):
+        out.append((f"GFDL-{v}-only", f"{document} License, Version {v}"))
+        out.append((f"GFDL-{v}-or-later", f"{document} License, Version {v} or any later version {by.removeprefix('as ')}"))
+    return out
+
+
+def creative_commons_wordings() -> list[tuple[str, str]]:
+    """Notices of all Creative Commons licences that ask for attribution, under their names of the time."""
+    ports = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
+    names = [{"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}]
+    older = [{"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivs"}, {"NC": "Noncommercial", "SA": "Share Alike", "ND": "No Derivative Works"}]
+    out = []
+    for terms in ((), ("SA",), ("NC",), ("ND",), ("NC", "SA"), ("NC", "ND")):
+        code = "-".join(("BY", *terms))
+        for version, port in ports.items():
+            out.append((f"CC-{code}-{version}", f"Licensed under CC {code} {version}."))
+            for full in dict.fromkeys("-".join(("Attribution", *(n[t] for t in terms))) for n in (names if version == "4.0" else older)):
+                out.append((f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {full} {version} {port} License."))
+    return out
+
+
+TEMPLATES += gnu_wordings() + creative_commons_wordings()
+
+#: What tells licences of one family apart, in lower-case words parted by single spaces.
+MARKS = {
+    "affero": r"\baffero\b",
+    "lesser": r"\blesser\b",
+    "library": r"\blibrary general\b",
+    "later": r"\b(?:or|any) (?:later|newer)\b",
+    "non-commercial": r"\b(?:nc|non ?commercial)\b",
+    "share alike": r"\b(?:sa|share ?alike)\b",
+    "no derivatives": r"\b(?:nd|no ?deriv[a-z]*)\b",
+}
+_VERSION = re.compile(r"v(?:ersion)? ?(\d+(?: \d)?)\b|\b(\d+ \d)\b|\b(\d) clause\b")
+#: How a notice goes on after its name, or after its version.
+_VERSION_NEXT = re.compile(r" v(?:ersion)? ?\d+(?: \d)?\b| \d+ \d\b")
+_LATER_NEXT = re.compile(r"(?: of the licen[sc]e)?(?: or| and)(?: at your option)?(?: any)? (?:later|newer)\b")
+
 NOTICE = StructType(
     [
         StructField("licence", StringType()),
@@ -104,10 +194,32 @@ def dice(a: Counter, b: Counter) -> float:
     return 2 * sum((a & b).values()) / max(1, a.total() + b.total())
 
 
+def plain(text: str) -> str:
+    """Lower-case words, with a single space for all that parts them."""
+    return re.sub(r"[\x00-\x2f:-@\[-`{-\x7f]+", " ", text.lower())
+
+
+def marks(words: str) -> set[str]:
+    """The marks and version numbers in a plain text; 2.0 is 2."""
+    versions = {"".join(found).removesuffix(" 0") for found in _VERSION.findall(words)}
+    return versions | {name for name, pattern in MARKS.items() if re.search(pattern, words)}
+
+
 @dataclass
 class Template:
     licence: str
     pairs: Counter
+    marks: set[str]
+
+    def licence_of(self, notice: str, after: str) -> str | None:
+        """The licence that a notice like the template names, given the text after it; None if it is a relative's."""
+        words, following = plain(notice), plain(after)
+        version = _VERSION_NEXT.match(following)
+        if marks(words + (version[0] if version else "")) != self.marks:
+            return None
+        if self.licence.endswith("-only") and (after.startswith("+") or _LATER_NEXT.match(following)):
+            return self.licence.removesuffix("only") + "or-later"
+        return self.licence
 
     def stretches(self, at: np.ndarray, least: float) -> list[tuple[int, int]]:
         """Ranges (of word pairs) that begin and end with one of the template's pairs, lie at ``at``,
@@ -129,7 +241,8 @@ class Scanner:
         hashes = t.hashes(FOLDED_VALUES)
         self.least = least
         self.templates = [
-            Template(name, Counter(combine(hashes[a:b], 2).tolist())) for (name, _), a, b in zip(templates, t.first, t.first[1:])
+            Template(name, Counter(combine(hashes[a:b], 2).tolist()), marks(plain(text)))
+            for (name, text), a, b in zip(templates, t.first, t.first[1:])
         ]
         self.pairs = np.unique(np.array([p for x in self.templates for p in x.pairs], np.uint64))
         self.member = np.array([np.isin(self.pairs, np.array(list(x.pairs), np.uint64)) for x in self.templates])
@@ -152,8 +265,13 @@ class Scanner:
             for i in np.flatnonzero(np.bincount(text[mine], minlength=len(t)) >= needed):
                 for a, b in template.stretches(at[mine & (text == i)], self.least):
                     likeness = dice(Counter(pairs[a:b].tolist()), template.pairs)
-                    if likeness >= self.least:
-                        found.setdefault(int(i), []).append((-likeness, a - b, a, b, template.licence))
+                    if likeness < self.least:
+                        continue
+                    end = t.ends[b]
+                    notice, after = (t.data[x:y].tobytes().decode("utf-8", "ignore") for x, y in ((t.starts[a], end), (end, min(end + 80, t.offsets[i + 1]))))
+                    licence = template.licence_of(notice, after)
+                    if licence:
+                        found.setdefault(int(i), []).append((-likeness, a - b, a, b, licence))
         out: list[list[dict]] = [[] for _ in range(len(t))]
         for i, notices in found.items():
             taken: list[tuple] = []

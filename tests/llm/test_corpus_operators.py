@@ -286,3 +286,37 @@ def test_licence_notices_are_found_in_place(docs, no_docs):
         assert all(text[n["start"] :].startswith(n["notice"]) for n in notices)
     assert licences.add_notices(docs, "notices").where(F.size("notices") > 0).count() == 0
     assert licences.add_notices(no_docs, "notices").count() == 0
+
+
+def test_licences_of_one_family_are_told_apart():
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    work = "This work is licensed under a Creative Commons Attribution-{} License."
+    expected = {
+        gnu.format("program", "Affero", "3"): "AGPL-3.0-or-later",
+        gnu.format("library", "Lesser", "3"): "LGPL-3.0-or-later",
+        gnu.format("library", "Lesser", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("library", "Library", "2"): "LGPL-2.0-or-later",
+        gnu.format("program", "", "2"): "GPL-2.0-or-later",
+        gnu.format("program", "", "7"): None,
+        "It is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "It is licensed under the GNU General Public License, version 2 or later.": "GPL-2.0-or-later",
+        "It is licensed under the GPLv3+.": "GPL-3.0-or-later",
+        "They wrote about the GNU General Public License.": None,
+        "It is licensed under the GNU Lesser General Public License v2.1": "LGPL-2.1-only",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Licensed under the Apache License, Version 9.0": None,
+        work.format("NonCommercial-ShareAlike 4.0 International"): "CC-BY-NC-SA-4.0",
+        work.format("NoDerivs 3.0 Unported"): "CC-BY-ND-3.0",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under the Eclipse Public License, version 2.0": "EPL-2.0",
+    }
+    found = licences.Scanner()(pa.array(list(expected)))
+    assert {t: [n["licence"] for n in notices] for t, notices in zip(expected, found)} == {t: [x] if x else [] for t, x in expected.items()}
+
+
+def test_each_template_names_its_licence():
+    texts = [text for _, text in licences.TEMPLATES]
+    found = licences.Scanner()(pa.array(texts))
+    assert [[n["licence"] for n in notices] for notices in found] == [[name] for name, _ in licences.TEMPLATES]
+    numbered = dict(licences.TEMPLATES[::-1])["BSD"].replace("Redistributions of", "1. Redistributions of").replace("Redistributions in", "2. Redistributions in")
+    assert [n["licence"] for n in licences.Scanner()(pa.array([numbered]))[0]] == ["BSD"]
