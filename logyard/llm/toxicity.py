@@ -5,8 +5,8 @@ Hidden words are restored as in a noisy channel. A suspicious stretch of text ("
 word's end, and a repeated letter may be one too many. The Viterbi path through the lattice under
 a character language model of the whole corpus is the restored text.
 
-What counts as abusive is learned: the beginnings of words found so much more often in toxic
-training documents that chance can't explain it, after correcting for all that were tried. The
+What counts as abusive is learned: the beginnings of words, and whole short words, found so much
+more often in toxic training documents that chance can't explain it, after correcting for all that were tried. The
 strongest evidence in the original and the restored words gives a document's score.
 """
 
@@ -31,14 +31,14 @@ from logyard.llm.words import FOLDED_VALUES, hash_spans, in_slices, split_words,
 TOXIC_SCORE = 0.7
 #: Labelled documents used for training, for each label at most.
 SAMPLE = 6000
-#: Bytes of the word beginnings that can be evidence.
+#: Bytes of the word beginnings that can be evidence; shorter words count as a whole.
 BEGINNINGS = range(4, 13)
 REMEMBERED = 200_000
 
 #: Letters that digits and marks stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SEPARATORS = " .-_*"
-COST = {"look-alike": 1.0, "repeat": 2.0, "word's end": 3.0, "mark": 9.0}
+COST = {"look-alike": 1.0, "repeat": 2.0, "word's end": 3.0, "word's end at a lone mark": 1.0, "mark": 9.0}
 
 #: The language model's symbols: 0 for anything but letters, 1-26 for a-z, 27-31 for bytes of others.
 SYMBOLS = 32
@@ -90,12 +90,14 @@ class Restorer:
         """What the character may stand for, with the cost of each reading."""
         c = text[i]
         if c in SEPARATORS:
-            return [("", 0.0), (" ", COST["word's end"])]
+            # Marks between all letters hide a word; a lone one is more often a hyphen or a full stop.
+            lone = not any(x in SEPARATORS for x in text[max(0, i - 2) : max(0, i - 1)] + text[i + 2 : i + 3])
+            return [("", 0.0), (" ", COST["word's end at a lone mark" if lone else "word's end"])]
         if c in LOOKALIKES:
             out = [(x, COST["look-alike"]) for x in LOOKALIKES[c]] + [(" ", COST["mark"])]
         else:
             out = [(c if c.isalpha() else " ", 0.0)]
-        if text[i - 1 : i] == c and c in (text[i + 1 : i + 2], text[i - 2 : i - 1]):
+        if text[i - 1 : i] == c:
             out.append(("", COST["repeat"]))
         return out
 
@@ -132,16 +134,16 @@ class Restorer:
 
 def suspicious(texts: pa.Array) -> list[list[str]]:
     """The stretches of each text that may hide words: words with a look-alike beside a letter, a
-    letter three times in a row or letters parted by marks, and three single characters or more in a row."""
+    doubled letter or a mark between letters, and three single characters or more in a row."""
     t = split_words(texts)
     d = np.concatenate([t.data, np.zeros(4, np.uint8)])
     n = len(t.data)
     letter = _ASCII_LETTER[d]
     odd = (_DIGIT | _MARK)[d[:n]] & letter[1 : n + 1]
     odd[1:] |= _DIGIT[d[1:n]] & letter[: max(0, n - 1)]
-    odd |= letter[:n] & (d[:n] == d[1 : n + 1]) & (d[:n] == d[2 : n + 2])
-    apart = _SEPARATOR[d]
-    odd |= letter[:n] & apart[1 : n + 1] & letter[2 : n + 2] & apart[3 : n + 3]
+    odd |= letter[:n] & letter[1 : n + 1] & ((d[:n] | 32) == (d[1 : n + 1] | 32))
+    odd |= (d[:n] >= 0xC0) & (d[:n] == d[2 : n + 2]) & (d[1 : n + 1] == d[3 : n + 3])  # letters of two bytes
+    odd |= ~_NOT_LETTER[d[:n]] & _SEPARATOR[d[1 : n + 1]] & ~_NOT_LETTER[d[2 : n + 2]]
     word_of = np.searchsorted(t.starts, np.flatnonzero(odd), "right") - 1
     single = (t.ends - t.starts == 1) & (letter | (_DIGIT | _MARK)[d])[t.starts]
     same_text = np.ones(len(t.starts), bool)
@@ -150,12 +152,17 @@ def suspicious(texts: pa.Array) -> list[list[str]]:
     runs = np.flatnonzero(np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8)))
     spans = [(a, b) for a, b in runs.reshape(-1, 2).tolist() if b - a >= 2] + [(w, w) for w in dict.fromkeys(word_of.tolist())]
     out: list[list[str]] = [[] for _ in range(len(t))]
-    for a, b in spans:
-        out[int(np.searchsorted(t.first, a, "right")) - 1].append(t.data[t.starts[a] : t.ends[b]].tobytes().decode("utf-8", "replace"))
+    first, last = np.array(spans, np.int64).reshape(-1, 2).T
+    data, of = t.data.tobytes(), np.searchsorted(t.first, first, "right") - 1
+    for i, a, b in zip(of.tolist(), t.starts[first].tolist(), t.ends[last].tolist()):
+        out[i].append(data[a:b].decode("utf-8", "replace"))
     return out
 
 
 def beginnings(word: bytes) -> Iterable[bytes]:
+    """What of a word can be evidence. A short one ends in a space, which no beginning has."""
+    if len(word) < BEGINNINGS[0]:
+        return (word + b" ",)
     return (word[:n] for n in BEGINNINGS if n <= len(word))
 
 
@@ -178,10 +185,11 @@ class Evidence:
     def __post_init__(self):
         # A word can only be evidence if its first bytes are those of a known beginning.
         self.possible = np.zeros(1 << 20, bool)
-        roots = sorted({b[: BEGINNINGS[0]] for b in self.chances})
+        roots = sorted({b[: BEGINNINGS[0]].rstrip() for b in self.chances})
         joined = np.frombuffer(b"".join(roots), np.uint8)
-        at = np.arange(len(roots)) * BEGINNINGS[0]
-        self.possible[(hash_spans(joined, at, at + BEGINNINGS[0], FOLDED_VALUES) >> np.uint64(44)).astype(np.int64)] = True
+        ends = np.cumsum([len(r) for r in roots], dtype=np.int64)
+        starts = np.concatenate([[0], ends])[:-1]
+        self.possible[(hash_spans(joined, starts, ends, FOLDED_VALUES) >> np.uint64(44)).astype(np.int64)] = True
 
     def of_word(self, word: bytes) -> float:
         if word not in self.known:
@@ -192,11 +200,9 @@ class Evidence:
 
     def strongest(self, texts: pa.Array) -> np.ndarray:
         t = split_words(texts, _NOT_LETTER)
-        long = np.flatnonzero(t.ends - t.starts >= BEGINNINGS[0])
-        starts = t.starts[long]
-        root = hash_spans(t.data, starts, starts + BEGINNINGS[0], FOLDED_VALUES) >> np.uint64(44)
+        root = hash_spans(t.data, t.starts, np.minimum(t.ends, t.starts + BEGINNINGS[0]), FOLDED_VALUES) >> np.uint64(44)
         out = np.full(len(t), self.otherwise)
-        found = long[self.possible[root.astype(np.int64)]]
+        found = np.flatnonzero(self.possible[root.astype(np.int64)])
         of = np.searchsorted(t.first, found, "right") - 1
         data = t.data.tobytes().lower()
         for i, a, b in zip(of.tolist(), t.starts[found].tolist(), t.ends[found].tolist()):

@@ -255,6 +255,7 @@ def test_languages_by_family(docs, no_docs):
 
 # Made-up insults, some of them disguised as people do to pass word filters.
 DISGUISED = {"gr0mbl3d": "grombled", "g.r.o.m.b.l.e.d": "grombled", "grooooombled": "grombled", "g r o m b l e d": "grombled"}
+DISGUISED |= {"grom.bled": "grombled", "gro-mbled": "grombled", "grommbled": "grombled"}
 
 
 def test_disguised_words_are_restored_and_scored():
@@ -270,6 +271,15 @@ def test_disguised_words_are_restored_and_scored():
     assert (bad >= toxicity.TOXIC_SCORE).all() and (fine < 0.5).all()
 
 
+def test_short_words_are_evidence_as_a_whole():
+    # "zug" is a made-up insult.
+    corpus = [prose(50) + (" Zug!" if i % 4 == 0 else " zugmer") for i in range(200)]
+    chances = toxicity.log_chances(np.ones(toxicity.SYMBOLS**3))
+    evidence = toxicity.learn(corpus, [int(i % 4 == 0) for i in range(200)], toxicity.Restorer(chances))
+    scores = toxicity.ToxicityModel(chances, evidence).score(pa.array(["a zug", "balan ZUG cemer", "zu.g", "zugmer", "zu", "zugs"]))
+    assert (scores[:3] >= toxicity.TOXIC_SCORE).all() and (scores[3:] < 0.5).all()
+
+
 def test_toxicity_without_labels_or_documents(docs, no_docs, spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     for frame in (docs, no_docs):
