@@ -82,14 +82,28 @@ Plan = list[tuple[tuple[int, ...], int]]
 def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> Plan:
     """Combine ``counts`` pieces of each length into sequences: (lengths, number of sequences).
 
-    With few pieces, exact combinations can use up the short ones that the long ones need; best fit
-    alone is taken where it needs fewer sequences."""
-    exact = fill_exactly(counts, capacity)
-    plain = best_fit(Counter(counts), capacity)
-    return min(exact, plain, key=lambda plan: sum(times for _, times in plan))
-
-
-def fill_exactly(counts: dict[int, int], capacity: int) -> Plan:
+    With few pieces, exact combinations can use up the short ones that the long ones need. Those of
+    the most pieces are then undone, a part at a time, until best fit alone would need no fewer sequences."""
+    exact, rest = fill_exactly(counts, capacity)
+    plan = exact + best_fit(rest, capacity)
+    enough = sequences(best_fit(Counter(counts), capacity))
+    kept = sorted(exact, key=lambda group: len(group[0]))
+    while sequences(plan) > enough:
+        cut = len(kept) - max(1, len(kept) // 16)
+        for lengths, times in kept[cut:]:
+            for length in lengths:
+                rest[length] += times
+        kept = kept[:cut]
+        plan = kept + best_fit(rest, capacity)
+    return plan
+
+
+def sequences(plan: Plan) -> int:
+    return sum(times for _, times in plan)
+
+
+def fill_exactly(counts: dict[int, int], capacity: int) -> tuple[Plan, Counter]:
+    """Combinations that fill their sequences, and the pieces of each length that are left."""
     sums, plan, rest = LengthSums(counts), [], Counter()
     for first in range(capacity, 0, -1):
         while first in sums.left:
@@ -102,7 +116,7 @@ def fill_exactly(counts: dict[int, int], capacity: int) -> Plan:
             times = sums.times(lengths)
             sums.take(lengths, times)
             plan.append((lengths, times))
-    return plan + best_fit(rest, capacity)
+    return plan, rest
 
 
 def best_fit(rest: Counter, capacity: int) -> Plan:

@@ -214,6 +214,20 @@ def test_plans_fill_sequences_exactly_where_lengths_allow():
     assert sum(times for _, times in packing.plan_sequences(small, 100)) == -(-total // 100)
 
 
+def test_exact_combinations_stay_where_best_fit_needs_fewer_sequences():
+    random, seen = np.random.default_rng(3), 0
+    for _ in range(100):
+        counts = Counter(random.integers(1, 101, 400).tolist())
+        exact, rest = packing.fill_exactly(counts, 100)
+        plain = packing.best_fit(Counter(counts), 100)
+        if packing.sequences(exact + packing.best_fit(rest, 100)) > packing.sequences(plain):
+            plan = packing.plan_sequences(counts, 100)
+            assert packing.sequences(plan) <= packing.sequences(plain)
+            assert len(set(plan) & set(exact)) > len(exact) / 2
+            seen += 1
+    assert seen
+
+
 def test_packed_pieces_lie_side_by_side(docs, no_docs):
     placed = packing.pack(docs, capacity=512).toPandas().sort_values(["sequence_id", "offset"])
     ends = placed.groupby("sequence_id").length.cumsum()
