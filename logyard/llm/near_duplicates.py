@@ -19,33 +19,23 @@ copies costs little more than its size, and no list of its pairs is ever made.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logyard.llm.components import components
+from logyard.llm.linking import Near, link, link_texts, near_texts, row_key, set_name, text_sets
 from logyard.llm.tables import free_name, read_table, stored
-from logyard.llm.words import FOLDED_VALUES, in_slices, mix, shingles, split_words
+from logyard.llm.words import in_slices, mix
 
 SHINGLE_WORDS = 5
-LEAST_PERCENT = 80
 SKETCH_BITS = 512
 LEAST_BLOCKS = 64
-#: Groups of more sets are compared in parts of so many, each two parts in a task of their own.
-PART_SETS = 1024
 _EVERY = 1 << 31
 
 
-def text_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    t = split_words(column)
-    hashes, first = shingles(t.hashes(FOLDED_VALUES), t.first, SHINGLE_WORDS)
-    return (np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:]))
-
-
 def most_changed(size: int) -> int:
     """Most shingles in which a set of this size differs from a linked one, which has a quarter more at most."""
     return size // 4
@@ -89,8 +79,8 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in in_slices(batches):
         sizes, names, bits, blocks = [], [], [], []
-        for s in text_sets(batch.column("text")):
-            name = int(mix(np.array([np.bitwise_xor.reduce(mix(s)) + np.uint64(len(s))]))[0] >> np.uint64(1)) if len(s) else None
+        for s in text_sets(batch.column("text"), SHINGLE_WORDS):
+            name = set_name(s)
             new = name is not None and name not in seen
             seen.add(name)
             sizes.append(len(s))
@@ -136,22 +126,10 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield emit(held_block, held_name)
 
 
-def reach(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """For each of n things the first that reaches it, where ``near(i, others)`` tells which of the
-    others i is linked to. Each thing is compared only with those that nothing has reached yet."""
-    found = np.arange(n)
-    left = np.arange(n)
-    while len(left):
-        root, queue, left = left[0], [left[0]], left[1:]
-        while queue and len(left):
-            hit = near(queue.pop(), left)
-            found[left[hit]] = root
-            queue += left[hit].tolist()
-            left = left[~hit]
-    return found
-
+def may_be_near_in(table: pa.Table) -> Near:
+    size = table.column("size").to_numpy()
+    bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
 
-def may_be_near(size: np.ndarray, bits: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
     def near(i: int, others: np.ndarray) -> np.ndarray:
         differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
         a, b = size[i], size[others]
@@ -161,75 +139,6 @@ def may_be_near(size: np.ndarray, bits: np.ndarray) -> Callable[[int, np.ndarray
     return near
 
 
-def is_near(sets: list[np.ndarray], maybe: Callable[[int, np.ndarray], np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
-    def near(i: int, others: np.ndarray) -> np.ndarray:
-        hit = maybe(i, others)
-        own = sets[i]
-        for k in np.flatnonzero(hit):
-            other = sets[others[k]]
-            at = np.searchsorted(own, other)
-            common = int((own[np.minimum(at, len(own) - 1)] == other).sum())
-            hit[k] = 100 * common >= LEAST_PERCENT * (len(own) + len(other) - common)
-        return hit
-
-    return near
-
-
-def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows ordered by ``task``, one table for each task."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        task = batch.column("task").to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1).tolist(), len(task)]
-        for a, b in zip(cuts, cuts[1:]):
-            if a == b:
-                continue
-            if held and held[-1].column("task")[0].as_py() != task[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def bit_rows(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
-
-
-def _edges(name: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
-    hit = found != np.arange(len(found))
-    return pa.RecordBatch.from_arrays([pa.array(name[found[hit]]), pa.array(name[hit])], ["a", "b"])
-
-
-def sketch_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in by_task(batches):
-        size, name = table.column("size").to_numpy(), table.column("name").to_numpy()
-        yield _edges(name, reach(len(name), may_be_near(size, bit_rows(table.column("bits")))))
-
-
-def set_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in by_task(batches):
-        size, name = table.column("size").to_numpy(), table.column("name").to_numpy()
-        sets = [s for part in table.to_batches() for piece in in_slices([part]) for s in text_sets(piece.column("text"))]
-        yield _edges(name, reach(len(name), is_near(sets, may_be_near(size, bit_rows(table.column("bits"))))))
-
-
-def in_tasks(rows: DataFrame, group: str) -> DataFrame:
-    """Order rows by task, so that every two rows of a group share one. A group of up to PART_SETS
-    rows is one task; a larger one is cut in parts, and each two parts make a task."""
-    counts = stored(rows.groupBy(group).count(), "group-sizes").where("count > 1")
-    parts = F.ceil(F.col("count") / PART_SETS).cast("int")
-    own = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
-    dealt = rows.join(counts, group).withColumn("parts", parts).withColumn("own", own)
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    task = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
-    return dealt.withColumn("task", task).drop(group, "count", "parts", "own", "other").repartition("task").sortWithinPartitions("task")
-
-
-def row_key() -> Column:
-    return F.xxhash64("doc_id", "text")
-
-
 def group_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Describe every row of ``docs`` (doc_id, text) and find the linked sets.
 
@@ -242,13 +151,9 @@ def group_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     blocks = rows.where("blocks is not null").select(F.explode("blocks").alias("block"), "name")
     met = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(meetings, "meeting long, name long")
     met = stored(met.distinct(), "meetings")
-    maybe = in_tasks(met.join(sets.select("name", "size", "bits"), "name"), "meeting").mapInArrow(sketch_links, "a long, b long")
-    clusters = components(maybe)
-    members = clusters.select(F.col("node").alias("name"), "root").join(sets, "name")
-    # On large inputs Spark's runtime filter drops most texts before this join's shuffle.
-    texts = docs.select(row_key().alias("row_key"), "text").join(members, "row_key").dropDuplicates(["name"])
-    links = in_tasks(texts.select("name", "root", "size", "bits", "text"), "root").mapInArrow(set_links, "a long, b long")
-    return rows.select("doc_id", "row_key", "size", "name"), components(links)
+    clusters = link(met.join(sets.drop("row_key"), "name"), "meeting", may_be_near_in)
+    linked = link_texts(docs, sets, clusters, near_texts(SHINGLE_WORDS, may_be_near_in))
+    return rows.select("doc_id", "row_key", "size", "name"), linked
 
 
 def with_groups(rows: DataFrame, linked: DataFrame) -> DataFrame:
