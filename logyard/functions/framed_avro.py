@@ -33,6 +33,8 @@ class Reader:
             byte = self.take(1)[0]
             raw |= (byte & 0x7F) << shift
             shift += 7
+            if raw >> 64:
+                raise ValueError("the number has more than 64 bits")
             if byte < 0x80:
                 return raw >> 1 ^ -(raw & 1)
 
@@ -59,12 +61,19 @@ class Reader:
                 return self.take(1) != b"\0"
             case "int" | "long":
                 n = self.long()
+                if name == "int" and not -(1 << 31) <= n < 1 << 31:
+                    raise ValueError("the number has more than 32 bits")
                 return EPOCH + dt.timedelta(microseconds=n) if logical == "timestamp-micros" else n
             case "string":
                 return self.take(self.long()).decode()
             case "bytes":
                 raw = self.take(self.long())
-                return Decimal(int.from_bytes(raw, signed=True)).scaleb(-kind.get("scale", 0)) if logical == "decimal" else raw
+                if logical != "decimal":
+                    return raw
+                unscaled = int.from_bytes(raw, signed=True)
+                if abs(unscaled) >= 10 ** kind["precision"]:
+                    raise ValueError("the number has more digits than its type")
+                return Decimal((unscaled < 0, tuple(map(int, str(abs(unscaled)))), -kind.get("scale", 0)))
             case "enum":
                 return kind["symbols"][self.long()]
             case "array":

@@ -100,8 +100,8 @@ FROM cursor_commits GROUP BY ALL
 
 def write_compacted(store: LogStore) -> DataFrame:
     """Write the compacted cursor table beside the history (which is kept) and read it back."""
-    path = f"{store.work_dir}/cursors_compacted"
-    cursor_compaction(store.cursor_history()).write.mode("overwrite").parquet(path)
+    path = store.fresh_dir("compacted_cursors")
+    cursor_compaction(store.cursor_history()).write.parquet(path)
     return store.spark.read.parquet(path)
 
 

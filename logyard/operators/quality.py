@@ -114,8 +114,8 @@ def undecodable_records(log: DataFrame) -> DataFrame:
 
 def quarantine_undecodable(store: LogStore) -> DataFrame:
     """Write the undecodable records to their own table and return what was written."""
-    path = store.run_dir("quarantine", "undecodable")
-    undecodable_records(store.records()).write.mode("overwrite").parquet(path)
+    path = store.fresh_dir("quarantine", "undecodable")
+    undecodable_records(store.records()).write.parquet(path)
     return store.spark.read.parquet(path)
 
 

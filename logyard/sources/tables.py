@@ -88,8 +88,9 @@ class LogStore:
         return "/".join([self.work_dir, "runs", *parts])
 
     def fresh_dir(self, *parts: str) -> str:
-        """A run folder that nothing else writes to, for tables that a result goes on reading."""
-        return self.run_dir(*parts, uuid4().hex)
+        """A run folder that nothing else writes to, for tables that a result goes on reading. The
+        folder above it reads as one table of all runs."""
+        return self.run_dir(*parts, f"run={uuid4().hex}")
 
     # -- reads -----------------------------------------------------------------------------
     def records(self) -> DataFrame:

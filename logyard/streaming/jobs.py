@@ -186,10 +186,10 @@ def stream_consumer_lag(store: LogStore, source_type: str) -> DataFrame:
     """Lag of one source's saved cursors (read once, at start) behind the streamed ends, per
     catalogue partition of every topic the source tracks."""
     base = store.run_dir("streams", "lag", _name(source_type))
-    cursors_path = f"{base}/cursors"
+    cursors_path = store.fresh_dir("streams", "lag", _name(source_type), "cursors")
     tracked_partitions(store.cursor_history(), store.catalogue(), source_type).select(
         "topic", "partition", "next_offset"
-    ).write.mode("overwrite").parquet(cursors_path)
+    ).write.parquet(cursors_path)
     cursors = store.spark.read.parquet(cursors_path)
     drain(start_end_offsets(store, base))
     ends = current_stream_ends(store.spark, base).withColumnRenamed("next_offset", "end_offset")

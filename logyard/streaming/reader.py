@@ -18,14 +18,16 @@ START_POLICIES = ("earliest", "latest")
 
 
 def start_positions(store: LogStore, topic: str, path: str) -> DataFrame:
-    """The saved start positions of a reader; written on first use as the current ends."""
-    schema = "topic string, partition int, start_offset long"
-    saved = read_parquet(store.spark, path, store.spark.createDataFrame([], schema).schema)
-    if saved is None:
+    """The saved start positions of a reader; written on first use as the current ends.
+
+    A row without a partition is always among them, so a table without rows was left by a write
+    that failed and is written again."""
+    schema = store.spark.createDataFrame([], "topic string, partition int, start_offset long").schema
+    saved = read_parquet(store.spark, path, schema)
+    if saved is None or saved.isEmpty():
         ends = partition_ends(store.records().where(F.col("topic") == F.lit(topic)))
-        ends.select("topic", "partition", F.col("next_offset").alias("start_offset")).coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(path)
+        mark = store.spark.createDataFrame([(topic, None, None)], schema)
+        mark.union(ends).coalesce(1).write.mode("overwrite").parquet(path)
         saved = store.spark.read.schema(schema).parquet(path)
     return saved
 

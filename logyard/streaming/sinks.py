@@ -77,6 +77,16 @@ def batch_writer(
     return write
 
 
+def start_stream(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Start calling ``write`` for each micro-batch; with ``processing_time`` on that interval until
+    stopped, otherwise until what is available has been read."""
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_batches(
     stream: DataFrame,
     out_dir: str,
@@ -85,14 +95,8 @@ def start_batches(
     processing_time: str | None = None,
     id_cols: list[str] = ID,
 ) -> StreamingQuery:
-    """Start writing ``stream`` exactly once per record under ``out_dir``; with
-    ``processing_time`` the query triggers on that interval until stopped, otherwise it drains
-    what is available and stops."""
-    writer = stream.writeStream.foreachBatch(batch_writer(out_dir, project, id_cols)).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    """Start writing ``stream`` exactly once per record under ``out_dir`` (see :func:`start_stream`)."""
+    return start_stream(stream, batch_writer(out_dir, project, id_cols), checkpoint, processing_time)
 
 
 def read_batches(spark, out_dir: str, schema: str) -> DataFrame:

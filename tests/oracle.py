@@ -25,7 +25,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    # Through Arrow, which keeps dates and decimal numbers as they are.
+    return con.execute(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v):
