@@ -22,7 +22,7 @@ from logyard.llm.words import FOLDED_VALUES, in_slices, mix, shingles, split_wor
 LEAST_PERCENT = 80
 #: Sets that a task compares, and the most members that these sets have together (one set more may
 #: come on top). Larger groups are dealt in parts.
-PART_SETS, PART_MEMBERS = 512, 1 << 22
+PART_SETS, PART_MEMBERS = 200, 1 << 22
 #: Sets of a large group, on average, that go to all of its parts.
 SHARED_SETS = 8
 
