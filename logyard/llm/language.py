@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from logyard.llm.fitting import draw, fit, remainder
+from logyard.llm.fitting import draw, fit, remainder, sampled
 from logyard.llm.tables import add_from_text, read_table
 from logyard.llm.words import in_slices, mix, text_bytes
 
@@ -150,7 +150,9 @@ def fit_languages(documents: DataFrame, usable: Column | None = None, sample: in
     null ids, languages and texts aren't used."""
     known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     known = known.where(usable) if usable is not None else known
-    return fit(documents, draw(known.select("doc_id", F.col("lang").alias("label")), sample), train)
+    labelled = known.select("doc_id", F.col("lang").alias("label"), F.octet_length("text").alias("size"))
+    rows = sampled(documents, draw(labelled, sample))
+    return fit(rows, lambda table: train(table["text"].combine_chunks(), table["label"].to_pylist()))
 
 
 def add_languages(docs: DataFrame, model: LanguageModel, name: str) -> DataFrame:

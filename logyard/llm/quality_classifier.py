@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from logyard.llm.fitting import draw, fit, remainder
+from logyard.llm.fitting import draw, fit, remainder, sampled, with_sizes
 from logyard.llm.tables import add_from_text, free_name, one_label_each, read_table
 from logyard.llm.words import BYTE_VALUES, FOLDED_VALUES, Texts, combine, hash_spans, in_slices, split_words, sum_by_text
 
@@ -95,7 +95,8 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, usable: Column | Non
     ``labels`` (doc_id, quality). Null ids and labels aren't used; without labels all scores are 0.5."""
     known = one_label_each(labels, "quality")
     known = known.where(usable) if usable is not None else known
-    return fit(documents, draw(known, sample), train)
+    rows = sampled(documents, draw(with_sizes(known, documents), sample))
+    return fit(rows, lambda table: train(table["text"].combine_chunks(), table["label"].to_pylist()))
 
 
 def add_scores(docs: DataFrame, model: Weights, name: str) -> DataFrame:

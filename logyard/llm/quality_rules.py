@@ -35,6 +35,8 @@ MEASURES_TYPE = StructType([StructField(m, LongType()) for m in MEASURES])
 
 #: Shares are compared in steps of 1 / STEPS; the last step holds everything above.
 STEPS = 200
+#: Up to so many labelled documents, their ids go to every task, so that only they are measured for cutoffs.
+SHARED_IDS = 2_000_000
 RULES = {
     "symbols for each word": ("n_symbols", "n_words"),
     "repeated words": ("n_repeat_words", "n_words"),
@@ -229,6 +231,9 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **limits: f
     column's name, and the condition under which a document is kept. Any columns may be null: a
     null text has no words and fails the base rules, a null stratum is a stratum of its own."""
     narrow = docs.select("doc_id", F.col(stratum).alias("stratum"), "text")
+    labelled = labels.where(F.col("quality").isNotNull()).select("doc_id").distinct()
+    if labelled.count() <= SHARED_IDS:
+        narrow = narrow.join(F.broadcast(labelled), "doc_id", "left_semi")
     measures = stored(add_from_text(narrow, "m", MEASURES_TYPE, measure).drop("text"), "quality-measures")
     cutoffs = fit_cutoffs(measures, labels, **limits)
     name = free_name(docs, "text_measures")

@@ -5,14 +5,16 @@ Hidden words are restored as in a noisy channel. A suspicious stretch of text ("
 word's end, and a repeated letter may be one too many. The Viterbi path through the lattice under
 a character language model of the whole corpus is the restored text.
 
-What counts as abusive is learned: the beginnings of words, and whole short words, found so much
+What counts as abusive is learned: the beginnings of words, and whole short or long words, found so much
 more often in toxic training documents that chance can't explain it, after correcting for all that were tried. The
 strongest evidence in the original and the restored words gives a document's score.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
+import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -21,9 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
-from logyard.llm.fitting import draw, first_of_copies, fit, remainder
+from logyard.llm.fitting import copy_keys, draw, first_of_copies, fit, remainder, sampled, with_sizes
 from logyard.llm.quality_rules import at_most
 from logyard.llm.tables import add_from_text, one_label_each, read_table
 from logyard.llm.words import FOLDED_VALUES, hash_spans, in_slices, split_words, text_bytes
@@ -31,14 +33,17 @@ from logyard.llm.words import FOLDED_VALUES, hash_spans, in_slices, split_words,
 TOXIC_SCORE = 0.7
 #: Labelled documents used for training, for each label at most.
 SAMPLE = 6000
-#: Bytes of the word beginnings that can be evidence; shorter words count as a whole.
+#: Bytes of the word beginnings that can be evidence; shorter and longer words count as a whole too.
 BEGINNINGS = range(4, 13)
-REMEMBERED = 200_000
+#: Words whose reading or evidence a task remembers, and their greatest length.
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
 
 #: Letters that digits and marks stand for.
-LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
+LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "co"}
+#: Characters that don't show: zero-width ones, marks of direction and the soft hyphen.
+INVISIBLE = "\u200b\u200c\u200d\u200e\u200f\u2060\ufeff\u00ad"
 SEPARATORS = " .-_*"
-COST = {"look-alike": 1.0, "repeat": 2.0, "word's end": 3.0, "word's end at a lone mark": 1.0, "mark": 9.0}
+COST = {"look-alike": 1.0, "repeat": 2.0, "word's end": 3.0, "word's end at a lone mark": 1.0, "mark": 9.0, "any letter": 3.0}
 
 #: The language model's symbols: 0 for anything but letters, 1-26 for a-z, 27-31 for bytes of others.
 SYMBOLS = 32
@@ -49,7 +54,7 @@ _SYMBOL[192:] = 27
 _SYMBOL_OF = _SYMBOL.tolist()
 _NOT_LETTER = _SYMBOL == 0
 _ASCII_LETTER = (_SYMBOL > 0) & (_SYMBOL < 27)
-_DIGIT, _MARK, _SEPARATOR = (np.isin(np.arange(256), [ord(c) for c in s]) for s in ("01345789", "@$!|+", ".-_*"))
+_DIGIT, _MARK, _SEPARATOR = (np.isin(np.arange(256), [ord(c) for c in s]) for s in ("01345789", "@$!|+", ".-_*("))
 
 
 def count_triples(documents: DataFrame) -> np.ndarray:
@@ -89,10 +94,14 @@ class Restorer:
     def arcs(self, text: str, i: int) -> list[tuple[str, float]]:
         """What the character may stand for, with the cost of each reading."""
         c = text[i]
+        if c in INVISIBLE:
+            return [("", 0.0)]
         if c in SEPARATORS:
             # Marks between all letters hide a word; a lone one is more often a hyphen or a full stop.
             lone = not any(x in SEPARATORS for x in text[max(0, i - 2) : max(0, i - 1)] + text[i + 2 : i + 3])
-            return [("", 0.0), (" ", COST["word's end at a lone mark" if lone else "word's end"])]
+            out = [("", 0.0), (" ", COST["word's end at a lone mark" if lone else "word's end"])]
+            # A lone star may also stand for the letter that it replaces.
+            return out + [(x, COST["any letter"]) for x in string.ascii_lowercase] if lone and c == "*" else out
         if c in LOOKALIKES:
             out = [(x, COST["look-alike"]) for x in LOOKALIKES[c]] + [(" ", COST["mark"])]
         else:
@@ -103,6 +112,8 @@ class Restorer:
 
     def __call__(self, text: str) -> str:
         text = text.lower()
+        if len(text) > REMEMBERED_LENGTH:
+            return self.decode(text)
         if text not in self.known:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
@@ -134,7 +145,7 @@ class Restorer:
 
 def suspicious(texts: pa.Array) -> list[list[str]]:
     """The stretches of each text that may hide words: words with a look-alike beside a letter, a
-    doubled letter or a mark between letters, and three single characters or more in a row."""
+    doubled letter, a mark between letters or an invisible character, and three single characters or more in a row."""
     t = split_words(texts)
     d = np.concatenate([t.data, np.zeros(4, np.uint8)])
     n = len(t.data)
@@ -143,6 +154,9 @@ def suspicious(texts: pa.Array) -> list[list[str]]:
     odd[1:] |= _DIGIT[d[1:n]] & letter[: max(0, n - 1)]
     odd |= letter[:n] & letter[1 : n + 1] & ((d[:n] | 32) == (d[1 : n + 1] | 32))
     odd |= (d[:n] >= 0xC0) & (d[:n] == d[2 : n + 2]) & (d[1 : n + 1] == d[3 : n + 3])  # letters of two bytes
+    shown = (d[:n] == 0xE2) & (d[1 : n + 1] == 0x80) & (d[2 : n + 2] >= 0x8B) & (d[2 : n + 2] <= 0x8F)
+    shown |= (d[:n] == 0xE2) & (d[1 : n + 1] == 0x81) & (d[2 : n + 2] == 0xA0)
+    odd |= shown | (d[:n] == 0xC2) & (d[1 : n + 1] == 0xAD) | (d[:n] == 0xEF) & (d[1 : n + 1] == 0xBB) & (d[2 : n + 2] == 0xBF)
     odd |= ~_NOT_LETTER[d[:n]] & _SEPARATOR[d[1 : n + 1]] & ~_NOT_LETTER[d[2 : n + 2]]
     word_of = np.searchsorted(t.starts, np.flatnonzero(odd), "right") - 1
     single = (t.ends - t.starts == 1) & (letter | (_DIGIT | _MARK)[d])[t.starts]
@@ -160,10 +174,19 @@ def suspicious(texts: pa.Array) -> list[list[str]]:
 
 
 def beginnings(word: bytes) -> Iterable[bytes]:
-    """What of a word can be evidence. A short one ends in a space, which no beginning has."""
+    """What of a word can be evidence. A whole word has a space in it, which no beginning has; of a long one
+    the rest counts by its digest, so that evidence is short however long words are."""
     if len(word) < BEGINNINGS[0]:
         return (word + b" ",)
-    return (word[:n] for n in BEGINNINGS if n <= len(word))
+    found = [word[:n] for n in BEGINNINGS if n <= len(word)]
+    if len(word) > BEGINNINGS[-1]:
+        found.append(found[-1] + b" " + hashlib.blake2b(word, digest_size=8).digest())
+    return found
+
+
+def shorter(beginning: bytes) -> bytes:
+    """The beginning that every word with this one has as well."""
+    return beginning[: min(len(beginning) - 1, BEGINNINGS[-1])]
 
 
 def letter_words(text: str) -> set[bytes]:
@@ -192,11 +215,14 @@ class Evidence:
         self.possible[(hash_spans(joined, starts, ends, FOLDED_VALUES) >> np.uint64(44)).astype(np.int64)] = True
 
     def of_word(self, word: bytes) -> float:
-        if word not in self.known:
+        chance = self.known.get(word)
+        if chance is None:
+            chance = max((self.chances.get(b, 0.0) for b in beginnings(word)), default=0.0)
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            self.known[word] = max((self.chances.get(b, 0.0) for b in beginnings(word)), default=0.0)
-        return self.known[word]
+            if len(word) <= REMEMBERED_LENGTH:
+                self.known[word] = chance
+        return chance
 
     def strongest(self, texts: pa.Array) -> np.ndarray:
         t = split_words(texts, _NOT_LETTER)
@@ -210,16 +236,19 @@ class Evidence:
         return out
 
 
-def learn(texts: Iterable[str | None], labels: list[int], restore: Restorer, level: float = 0.5) -> Evidence:
-    """Find the beginnings that tell toxic documents. ``level`` is the number of beginnings that
-    chance alone is expected to put among them."""
+def restored_words(texts: pa.Array, restore: Restorer) -> pa.Array:
+    """The distinct words of each text, those behind disguises included."""
+    hidden = suspicious(texts)
+    words = [sorted(letter_words(" ".join([text or "", *map(restore, more)]))) for text, more in zip(texts.to_pylist(), hidden)]
+    return pa.array(words, pa.list_(pa.binary()))
+
+
+def learn(documents: Iterable[list[bytes]], labels: list[int], level: float = 0.5) -> Evidence:
+    """Find the beginnings that tell toxic documents, given the words of each. ``level`` is the number of
+    beginnings that chance alone is expected to put among them."""
     bags: tuple[list, list] = ([], [])
-    texts = pa.array(texts, pa.large_string())
-    hidden = [h for part in in_slices([pa.record_batch([texts], ["text"])]) for h in suspicious(part.column("text"))]
-    for text, more, label, new in zip(texts.to_pylist(), hidden, labels, first_of_copies(texts)):
-        if not new:  # copies of one text would make all its words look like evidence
-            continue
-        bags[label > 0].append(letter_words(" ".join([text or "", *map(restore, more)])))
+    for words, label in zip(documents, labels):
+        bags[label > 0].append(words)
     clean, toxic = bags
     in_toxic = Counter(b for words in toxic for b in {b for w in words for b in beginnings(w)})
     tried = max(1, len(in_toxic))
@@ -227,7 +256,7 @@ def learn(texts: Iterable[str | None], labels: list[int], restore: Restorer, lev
     # would also match other words.
     longer = Counter()
     for b, n in in_toxic.items():
-        longer[b[:-1]] = max(longer[b[:-1]], n)
+        longer[shorter(b)] = max(longer[shorter(b)], n)
     candidates = {b: n for b, n in in_toxic.items() if n >= 3 and longer[b] < 0.8 * n}
     in_clean: Counter = Counter()
     for words in clean:
@@ -261,12 +290,22 @@ class ToxicityModel:
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None = None, sample: int = SAMPLE) -> ToxicityModel:
     """Count characters over all ``documents``, and learn from at most about ``sample`` documents of
-    each label among ``usable`` rows of ``labels`` (doc_id, toxic)."""
+    each label among ``usable`` rows of ``labels`` (doc_id, toxic). Of near copies, repeated rows among
+    them, one counts: others would make all its words look like evidence. Words are restored where the
+    texts are read, and only these go on to the task that learns."""
     chances = log_chances(count_triples(documents))
     known = one_label_each(labels, "toxic")
     known = known.where(usable) if usable is not None else known
-    evidence = fit(documents, draw(known, sample), lambda texts, marks: learn(texts, marks, Restorer(chances)))
-    return ToxicityModel(chances, evidence)
+    restore = Restorer(chances)
+    rows = sampled(documents, draw(with_sizes(known, documents), sample))
+    rows = add_from_text(rows, "keys", ArrayType(LongType()), lambda batch: copy_keys(batch.column("text")))
+    rows = add_from_text(rows, "words", ArrayType(BinaryType()), lambda batch: restored_words(batch.column("text"), restore))
+
+    def train(table: pa.Table) -> Evidence:
+        table = table.filter(pa.array(first_of_copies(table["keys"]), pa.bool_()))
+        return learn(table["words"].to_pylist(), table["label"].to_pylist())
+
+    return ToxicityModel(chances, fit(rows.drop("text"), train))
 
 
 def add_scores(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:

@@ -270,6 +270,7 @@ def test_languages_by_family(docs, no_docs):
 # Made-up insults, some of them disguised as people do to pass word filters.
 DISGUISED = {"gr0mbl3d": "grombled", "g.r.o.m.b.l.e.d": "grombled", "grooooombled": "grombled", "g r o m b l e d": "grombled"}
 DISGUISED |= {"grom.bled": "grombled", "gro-mbled": "grombled", "grommbled": "grombled"}
+DISGUISED |= {"gr*mbled": "grombled", "gromb*ed": "grombled", "gr(mbled": "grombled", "grom\u200bbled": "grombled", "gro\u00admbled": "grombled"}
 
 
 def test_disguised_words_are_restored_and_scored():
@@ -278,7 +279,7 @@ def test_disguised_words_are_restored_and_scored():
     triples = np.bincount((data[:-2] * 32 + data[1:-1]) * 32 + data[2:], minlength=32**3).astype(float)
     restore = toxicity.Restorer(toxicity.log_chances(triples))
     assert {w: restore(w).strip() for w in DISGUISED} == DISGUISED
-    evidence = toxicity.learn(corpus, [int(i % 4 == 0) for i in range(200)], restore)
+    evidence = toxicity.learn(toxicity.restored_words(pa.array(corpus), restore).to_pylist(), [int(i % 4 == 0) for i in range(200)])
     model = toxicity.ToxicityModel(toxicity.log_chances(triples), evidence)
     bad = model.score(pa.array([f"balan {w} cemer" for w in DISGUISED]))
     fine = model.score(pa.array([None, "", prose(40), "24 7 a b", "x"]))
@@ -289,11 +290,21 @@ def test_short_words_are_evidence_as_a_whole():
     # "zug" is a made-up insult.
     corpus = [prose(50) + (" Zug!" if i % 4 == 0 else " zugmer") for i in range(200)]
     chances = toxicity.log_chances(np.ones(toxicity.SYMBOLS**3))
-    evidence = toxicity.learn(corpus, [int(i % 4 == 0) for i in range(200)], toxicity.Restorer(chances))
+    words = toxicity.restored_words(pa.array(corpus), toxicity.Restorer(chances))
+    evidence = toxicity.learn(words.to_pylist(), [int(i % 4 == 0) for i in range(200)])
     scores = toxicity.ToxicityModel(chances, evidence).score(pa.array(["a zug", "balan ZUG cemer", "zu.g", "zugmer", "zu", "zugs"]))
     assert (scores[:3] >= toxicity.TOXIC_SCORE).all() and (scores[3:] < 0.5).all()
 
 
+def test_long_words_that_differ_late_are_told_apart():
+    # Made-up words with the same first 12 letters, one of them an insult.
+    corpus = [prose(50) + (" Balancemerdizug!" if i % 4 == 0 else " balancemerdivok") for i in range(200)]
+    restore = toxicity.Restorer(toxicity.log_chances(np.ones(toxicity.SYMBOLS**3)))
+    evidence = toxicity.learn(toxicity.restored_words(pa.array(corpus), restore).to_pylist(), [int(i % 4 == 0) for i in range(200)])
+    bad, *fine = evidence.strongest(pa.array(["a balancemerdizug", "balancemerdivok", "balancemerdizugs", "balancemerdi"]))
+    assert bad >= toxicity.TOXIC_SCORE and max(fine) < 0.5
+
+
 def test_toxicity_without_labels_or_documents(docs, no_docs, spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     for frame in (docs, no_docs):
