@@ -36,7 +36,7 @@ def free_name(df: DataFrame, name: str) -> str:
 def add_from_text(
     df: DataFrame, name: str, kind: DataType, compute: Callable[[pa.RecordBatch], pa.Array], text: str = "text"
 ) -> DataFrame:
-    """Append column ``name`` holding ``compute(batch)`` for batches whose texts fill a few MB."""
+    """Append column ``name`` holding ``compute(batch)`` for batches whose texts fill about a MB."""
 
     def run(batches):
         for batch in in_slices(batches, text):

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once: bounds a task's memory whatever the rows of an Arrow batch hold.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _SEGMENT = 1 << 18
 _ROOT = 0x9E3779B97F4A7C15 | 1
 
