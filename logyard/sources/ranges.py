@@ -76,6 +76,29 @@ def scan_ranges(log: DataFrame, ranges: list[OffsetRange]) -> DataFrame:
     return join_ranges(log, frame, []).select(*log.columns)
 
 
+def newer_than(log: DataFrame, read: dict[tuple[str, int], int], until: dict[tuple[str, int], int] | None = None) -> DataFrame:
+    """The rows of ``log`` at or after the offset up to which each (topic, partition) was ``read``; a
+    partition without one is new as a whole. With ``until``, only rows before these offsets, and none of
+    other partitions."""
+    known = set(until) if until is not None else set(read)
+    if len(known) > LITERAL_RANGES:
+        bounds = [(*place, read.get(place, 0), (until or {}).get(place)) for place in known]
+        frame = log.sparkSession.createDataFrame(bounds, "topic string, partition int, _from long, _until long")
+        joined = log.join(F.broadcast(frame), ["topic", "partition"], "left" if until is None else "inner")
+        inside = (F.col("offset") >= F.coalesce("_from", F.lit(0))) & F.coalesce(F.col("offset") < F.col("_until"), F.lit(True))
+        return joined.where(inside).select(*log.columns)
+
+    def place(t: str, p: int) -> Column:
+        return (F.col("topic") == F.lit(t)) & (F.col("partition") == F.lit(p))
+
+    terms = [place(*k) & (F.col("offset") >= F.lit(read.get(k, 0))) for k in sorted(known)]
+    if until is not None:
+        terms = [term & (F.col("offset") < F.lit(until[k])) for term, k in zip(terms, sorted(known))]
+    else:
+        terms.append(reduce(lambda a, b: a & b, [~place(*k) for k in sorted(known)], F.lit(True)))
+    return log.where(reduce(lambda a, b: a | b, terms, F.lit(False)))
+
+
 def stretches(log: DataFrame) -> DataFrame:
     """The offsets each partition really holds, as (topic, partition, _lo, _hi) with _hi exclusive.
     A jump over whole buckets of the widest width begins a new stretch, so ranges are never cut

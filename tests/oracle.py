@@ -26,7 +26,7 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     # Through Arrow, which keeps dates and decimal numbers as they are.
-    return con.execute(sql).to_arrow_table().to_pandas()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v):
