@@ -146,10 +146,9 @@ def join_ranges(log: DataFrame, ranges: DataFrame, keep: list[str], records: lis
     until_offset, *keep); a row appears once per range holding it, with that range's ``keep``
     columns.
 
-    With ``records`` (the payload columns to keep), repeated deliveries are removed first: the
-    log is cut to the ranges' per-topic bounds, then reduced to one row per record, and only
-    then fanned out to overlapping ranges, so the de-duplication never sees a record twice
-    because two ranges hold it.
+    With ``records`` (the payload columns to keep), each record is returned once for each range
+    holding it, however often it was delivered; ``keep`` then has to tell the ranges of a partition
+    apart. Ranges meet record ids alone, and payloads are moved once, to the ids found.
 
     Each range is cut into buckets of its own width (:func:`join_level`); a record is joined
     once per width its topic's ranges use (at most four), so many short ranges inside one wide
@@ -157,8 +156,9 @@ def join_ranges(log: DataFrame, ranges: DataFrame, keep: list[str], records: lis
     tp = ["topic", "partition"]
     log = log.where(topic_bounds(ranges))
     spans = stretches(log)
+    payloads = log
     if records is not None:
-        log = log.select(*tp, "offset", *records).distinct()
+        log = log.select(*tp, "offset").distinct()
     clamped = (
         ranges.join(spans, tp)
         .withColumn("_f", F.greatest("from_offset", "_lo"))
@@ -170,10 +170,14 @@ def join_ranges(log: DataFrame, ranges: DataFrame, keep: list[str], records: lis
     )
     # At most topics x widths rows, so it is broadcast.
     levels = F.broadcast(clamped.select("topic", "_k").distinct())
-    return (
+    found = (
         log.join(levels, "topic")
         .withColumn("_b", F.expr("shiftright(offset, _k)"))
         .join(clamped, [*tp, "_k", "_b"])
         .where((F.col("offset") >= F.col("_f")) & (F.col("offset") < F.col("_u")))
         .drop("_k", "_b", "_f", "_u")
     )
+    if records is None:
+        return found
+    # Both sides lie by record id after the join, so removing copies moves nothing.
+    return found.join(payloads.select(*tp, "offset", *records), [*tp, "offset"]).distinct()

@@ -22,12 +22,15 @@ from logyard.operators.lag import start_policy
 from logyard.operators.offsets import open_store, tracked_partitions
 from logyard.plans.publishing import sequence_publish
 from logyard.sources.tables import FILES_PER_BATCH, LogStore, read_parquet
-from logyard.streaming.reader import subscribe
+from logyard.streaming.reader import start_positions, subscribe
 from logyard.streaming.sinks import read_batches, start_batches
 
 # The extractor's micro-batch interval.
 EXTRACT_INTERVAL = "5 seconds"
 
+#: Consumer groups that read at the same time; each reads the log for itself.
+GROUPS_AT_ONCE = 4
+
 # Sinks of one topic write no topic column; a record is named by partition and offset.
 SINGLE_TOPIC_ID = ["partition", "offset"]
 
@@ -117,7 +120,7 @@ def _group_stream(store: LogStore, group_id: str, topic: str, policy: str) -> tu
 
 def group_consume(store: LogStore, groups: DataFrame) -> DataFrame:
     """Consume as independent named groups, one checkpoint per group and topic, printing each
-    record as the consumer's line. Groups of unknown topics or start policies are written to a
+    record as the consumer's line. A few groups read the log at a time. Groups of unknown topics or start policies are written to a
     rejects table and not started."""
     catalogue_topics = store.catalogue().select("topic").distinct().withColumn("_known", F.lit(True))
     resolved = (
@@ -129,16 +132,24 @@ def group_consume(store: LogStore, groups: DataFrame) -> DataFrame:
     rejected.select("group_id", "topic", "policy").write.mode("overwrite").parquet(store.run_dir("groups", "_rejected"))
     accepted = resolved.where(F.col("_known") & (F.col("policy") != "invalid")).select("group_id", "topic", "policy")
     chosen = accepted.collect()
-    started = [_group_stream(store, g.group_id, g.topic, g.policy) for g in chosen]
-    for g, (query, _) in zip(chosen, started):
-        try:
-            query.awaitTermination()
-        except StreamingQueryException as failure:
-            for other, _ in started:
-                other.stop()
-            raise RuntimeError(f"group {g.group_id!r} failed on topic {g.topic!r}; all groups were stopped") from failure
+    # All groups start at the same moment, though some read later.
+    for g in chosen:
+        if g.policy == "latest":
+            start_positions(store, g.topic, store.run_dir("groups", _name(g.group_id), _name(g.topic), "positions"))
+    outputs = []
+    for at in range(0, len(chosen), GROUPS_AT_ONCE):
+        running = chosen[at : at + GROUPS_AT_ONCE]
+        started = [_group_stream(store, g.group_id, g.topic, g.policy) for g in running]
+        outputs += [out for _, out in started]
+        for g, (query, _) in zip(running, started):
+            try:
+                query.awaitTermination()
+            except StreamingQueryException as failure:
+                for other, _ in started:
+                    other.stop()
+                raise RuntimeError(f"group {g.group_id!r} failed on topic {g.topic!r}; all groups were stopped") from failure
     schema = "group_id string, topic string, partition int, offset long, line string"
-    frames = [read_batches(store.spark, out, schema).drop("batch_id") for _, out in started]
+    frames = [read_batches(store.spark, out, schema).drop("batch_id") for out in outputs]
     if not frames:
         return store.spark.createDataFrame([], schema)
     result = frames[0]
