@@ -46,6 +46,36 @@ def number_rows(df: DataFrame, group: list[str], order_col: str, out: str = "seq
     )
 
 
+def with_neighbours(df: DataFrame, group: list[str], order_col: str, total: str, before: str, after: str) -> DataFrame:
+    """Add three columns to rows whose ``order_col`` differs within their group: ``total_so_far``, the sum of
+    column ``total`` up to the row, ``row_before``, column ``before`` of the row before it, and
+    ``row_after``, column ``after`` of the next one; the last two are null at the group's ends.
+
+    Rows are sorted within buckets, which begin and end with values from one row for each other bucket."""
+    b, place = "_bucket", F.col(order_col)
+    rows = df.withColumn(b, bucket_of(place))
+    each = rows.groupBy(*group, b).agg(
+        F.sum(total).alias("_other_sum"), F.max_by(before, place).alias("_other_last"), F.min_by(after, place).alias("_other_first")
+    )
+    w = Window.partitionBy(*group).orderBy(b)
+    around = each.select(
+        *group,
+        b,
+        F.coalesce(F.sum("_other_sum").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_other_sum"),
+        F.lag("_other_last").over(w).alias("_other_last"),
+        F.lead("_other_first").over(w).alias("_other_first"),
+    )
+    inside = Window.partitionBy(*group, b).orderBy(order_col)
+    so_far = F.sum(total).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = rows.withColumns({"_own_sum": so_far, "_own_before": F.lag(before).over(inside), "_own_after": F.lead(after).over(inside)})
+    return placed.join(around, [*group, b]).select(
+        *df.columns,
+        (F.col("_other_sum") + F.col("_own_sum")).alias("total_so_far"),
+        F.coalesce("_own_before", "_other_last").alias("row_before"),
+        F.coalesce("_own_after", "_other_first").alias("row_after"),
+    )
+
+
 def locate_points(ids: DataFrame, points: DataFrame) -> DataFrame:
     """Where each distinct (topic, partition, point) of ``points`` falls among the ids (distinct
     topic, partition, offset) of its partition. Adds ``below``, the number of ids under the

@@ -3,11 +3,11 @@ them and moved the cursor on."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logyard import schemas
-from logyard.functions.buckets import locate_points
+from logyard.functions.buckets import locate_points, with_neighbours
 from logyard.operators.offsets import distinct_records, open_store
 from logyard.plans.extract import plan_replay
 from logyard.plans.requests import validated_requests
@@ -19,7 +19,8 @@ def unread_stretches(runs: DataFrame, history: DataFrame) -> DataFrame:
     covers, as from_offset and until_offset.
 
     ``runs`` has the columns of :func:`logyard.plans.extract.plan_replay`. Everything below the
-    greatest cursor ever saved counts as read. Only the ends of reads are sorted, each once."""
+    greatest cursor ever saved counts as read. Only the ends of reads are sorted, each once, and never
+    all of a partition in one task."""
     key = schemas.CURSOR_KEY
     saving = F.when(~F.col("no_save"), F.col("request_id"))
     final = runs.groupBy(*key).agg(F.max_by("until_offset", saving).alias("_final")).where(F.col("_final") > 0)
@@ -36,15 +37,11 @@ def unread_stretches(runs: DataFrame, history: DataFrame) -> DataFrame:
         .select(*key, F.explode(F.array(edge(F.col("from_offset"), 1), edge(F.col("until_offset"), -1))).alias("_e"))
     )
     whole = final.select(*key, F.explode(F.array(edge(F.lit(0).cast("long"), 0), edge(F.col("_final"), 0))).alias("_e"))
-    w = Window.partitionBy(*key).orderBy("from_offset")
+    edges = opened.unionByName(whole).groupBy(*key, F.col("_e.at").alias("from_offset")).agg(F.sum("_e.step").alias("_step"))
     return (
-        opened.unionByName(whole)
-        .groupBy(*key, F.col("_e.at").alias("from_offset"))
-        .agg(F.sum("_e.step").alias("_step"))
-        .withColumn("_reads", F.sum("_step").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("until_offset", F.lead("from_offset").over(w))
-        .where((F.col("_reads") == 0) & F.col("until_offset").isNotNull())
-        .select(*key, "from_offset", "until_offset")
+        with_neighbours(edges, key, "from_offset", "_step", "from_offset", "from_offset")
+        .where("total_so_far = 0 and row_after is not null")
+        .select(*key, "from_offset", F.col("row_after").alias("until_offset"))
     )
 
 
@@ -59,14 +56,13 @@ def skipped_records(log: DataFrame, unread: DataFrame) -> DataFrame:
     located = locate_points(distinct_records(log), ends)
     first = located.select(*tp, F.col("point").alias("from_offset"), F.col("below").alias("_from"), F.col("following").alias("_first"))
     last = located.select(*tp, F.col("point").alias("until_offset"), F.col("below").alias("_until"), F.col("previous").alias("_last"))
-    w = Window.partitionBy(*key).orderBy("_from")
-    begins = F.coalesce(F.lag("_until").over(w) < F.col("_from"), F.lit(True)).cast("int")
+    stretches = unread.join(first, [*tp, "from_offset"]).join(last, [*tp, "until_offset"]).where("_from < _until")
+    known = with_neighbours(stretches.withColumn("_begins", F.lit(0)), key, "_from", "_begins", "_until", "_until")
+    begins = F.coalesce(F.col("row_before") < F.col("_from"), F.lit(True)).cast("int")
+    series = known.withColumn("_begins", begins).drop("total_so_far", "row_before", "row_after")
     return (
-        unread.join(first, [*tp, "from_offset"])
-        .join(last, [*tp, "until_offset"])
-        .where(F.col("_from") < F.col("_until"))
-        .withColumn("_begins", begins)
-        .withColumn("_series", F.sum("_begins").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        with_neighbours(series, key, "_from", "_begins", "_until", "_until")
+        .withColumnRenamed("total_so_far", "_series")
         .groupBy(*key, "_series")
         .agg(
             F.min("_first").alias("first_offset"),

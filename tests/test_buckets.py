@@ -6,7 +6,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logyard.functions.buckets import BUCKET_BITS, count_in_ranges, locate_points, number_rows
+from logyard.functions.buckets import BUCKET_BITS, count_in_ranges, locate_points, number_rows, with_neighbours
 
 STEP = 1 << BUCKET_BITS
 
@@ -84,3 +84,14 @@ def test_number_rows_across_buckets(spark):
         for i, o in enumerate(sorted(o for gg, o in rows if gg == g)):
             want[(g, o)] = i
     assert got == want
+
+
+def test_neighbours_and_totals_across_buckets(spark):
+    rows = [(g, at, i % 3 - 1) for g in ("a", "b") for i, at in enumerate(AROUND) if g == "a" or i % 4]
+    df = spark.createDataFrame(rows, "g string, at long, n int").repartition(3)
+    found = {(r.g, r["at"]): tuple(r)[3:] for r in with_neighbours(df, ["g"], "at", "n", "at", "at").collect()}
+    for group in ("a", "b"):
+        own = [r for r in rows if r[0] == group]
+        for i, (_, at, _) in enumerate(own):
+            before, after = own[i - 1][1] if i else None, own[i + 1][1] if i + 1 < len(own) else None
+            assert found[group, at] == (sum(n for _, _, n in own[: i + 1]), before, after)
