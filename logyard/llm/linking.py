@@ -97,7 +97,9 @@ def links_in_tasks(rows: DataFrame, near_in: Callable[[pa.Table], Near]) -> Data
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a long, b long")
 
 
-def part_count(sets: Column, members: Column) -> Column:
+def part_count(sets: Column, members: Column, part_sets: int | None) -> Column:
+    if part_sets:
+        return F.ceil(sets / part_sets).cast("int")
     return F.ceil(F.greatest(sets / PART_SETS, members / PART_MEMBERS)).cast("int")
 
 
@@ -105,15 +107,17 @@ def numbers_below(n: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def link(rows: DataFrame, group: str, near_in: Callable[[pa.Table], Near]) -> DataFrame:
+def link(rows: DataFrame, group: str, near_in: Callable[[pa.Table], Near], part_sets: int | None = None) -> DataFrame:
     """The classes of sets that links join, as (node, root).
 
     ``rows`` has the column named by ``group``, ``name`` and ``size`` of each set, and whatever
     ``near_in`` needs to tell which sets of a table are linked. A set may be in several groups, once in
-    each. Sets without a link aren't returned."""
+    each. Sets without a link aren't returned. ``part_sets`` replaces
+    PART_SETS and PART_MEMBERS where rows are small whatever their sets' sizes, and large groups may hold
+    few links: parts of sets that stay apart all meet each other, so fewer parts make fewer rows."""
     total = (F.count(F.lit(1)).alias("sets"), F.sum("size").alias("members"))
     groups = stored(rows.groupBy(group).agg(*total).where("sets > 1"), "group-sizes")
-    parts = part_count(F.col("sets"), F.col("members"))
+    parts = part_count(F.col("sets"), F.col("members"), part_sets)
     own = F.pmod(F.xxhash64("name"), parts).cast("int")
     everywhere = F.pmod(F.xxhash64("name", F.lit(1)), F.col("sets")) < SHARED_SETS
     dealt = rows.join(groups.select(group, "sets", parts.alias("parts"), "members"), group)
@@ -133,8 +137,8 @@ def link(rows: DataFrame, group: str, near_in: Callable[[pa.Table], Near]) -> Da
     if split.isEmpty():
         return found
     in_main = F.col("known") == F.col("main.known")
-    main_parts = part_count(F.col("main.sets"), F.col("main.members"))
-    other_parts = part_count(F.col("sets") - F.col("main.sets"), F.col("members") - F.col("main.members"))
+    main_parts = part_count(F.col("main.sets"), F.col("main.members"), part_sets)
+    other_parts = part_count(F.col("sets") - F.col("main.sets"), F.col("members") - F.col("main.members"), part_sets)
     own = F.pmod(F.xxhash64("name"), F.when(in_main, main_parts).otherwise(other_parts)).cast("int")
 
     def task(kind: str, a: Column, b: Column) -> Column:

@@ -33,6 +33,8 @@ from logyard.llm.words import in_slices, mix
 SHINGLE_WORDS = 5
 SKETCH_BITS = 512
 LEAST_BLOCKS = 64
+#: Sets that a task compares by their sketches.
+SKETCHES_IN_TASK = 8192
 _EVERY = 1 << 31
 
 
@@ -151,7 +153,7 @@ def group_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     blocks = rows.where("blocks is not null").select(F.explode("blocks").alias("block"), "name")
     met = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(meetings, "meeting long, name long")
     met = stored(met.distinct(), "meetings")
-    clusters = link(met.join(sets.drop("row_key"), "name"), "meeting", may_be_near_in)
+    clusters = link(met.join(sets.drop("row_key"), "name"), "meeting", may_be_near_in, SKETCHES_IN_TASK)
     linked = link_texts(docs, sets, clusters, near_texts(SHINGLE_WORDS, may_be_near_in))
     return rows.select("doc_id", "row_key", "size", "name"), linked
 
