@@ -13,7 +13,6 @@ strongest evidence in the original and the restored words gives a document's sco
 from __future__ import annotations
 
 import hashlib
-import math
 import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
