@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logyard.functions.json_objects import field, integer_field, json_object, text_field
+from logyard.functions.json_objects import integer_field, json_object, text_field
 from logyard.operators.offsets import distinct_records, open_store
 from logyard.sources.tables import LogStore
 
