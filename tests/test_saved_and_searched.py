@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logyard import schemas
 from logyard.operators.offsets import open_store
-from logyard.plans import key_counts, lookup, schema_drift
+from logyard.plans import difference, key_counts, lookup, schema_drift
 from logyard.plans.difference import log_difference
 from logyard.plans.payments import payment_totals
 from logyard.sources.ranges import newer_than
@@ -139,3 +139,14 @@ def test_differences_between_copies_of_a_log(spark):
     found = {(r.topic, r.offset): r.difference for r in log_difference(store, *sides).collect()}
     assert found == {("t", 1): "missing", ("t", 7): "extra", ("t", 2): "changed", ("t", 3): "changed", ("t", 4): "changed", ("t", 1 << 41): "extra"}
     assert log_difference(store, log, log.repartition(3).union(log)).count() == 0
+
+
+def test_a_larger_log_is_compared_in_more_tasks(spark, monkeypatch):
+    limit = 1 << 14
+    monkeypatch.setattr(difference, "DIGESTS_A_TASK", limit, raising=False)
+    store = make_store(spark)
+    made_up = {"offset": "id", "topic": "'t'", "partition": "0", "value": "cast(id as string)"}
+    log = spark.range(200_000).selectExpr(*(f"cast({made_up.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in schemas.RECORDS))
+    assert [tuple(r) for r in log_difference(store, log, log.where("offset <> 7")).collect()] == [("t", 0, 7, "missing")]
+    digests = spark.read.parquet(store.run_dir("digests")).groupBy(F.input_file_name()).count()
+    assert digests.agg(F.max("count")).first()[0] < 3 * limit
