@@ -11,7 +11,7 @@ from logyard import schemas
 from logyard.operators import approx, lag, offsets, profiles, quality, records
 from logyard.operators.offsets import open_store
 from logyard.plans import extract as x
-from logyard.sources.ranges import scan_ranges
+from logyard.sources.ranges import join_ranges, scan_ranges
 from tests.conftest import data_root
 from tests.edge import EDGE_ENDS, make_store
 
@@ -110,3 +110,12 @@ def test_archive_layout_needs_one_shuffle(spark, tables):
     )
     exchanges = [line for line in plan(df).splitlines() if re.match(r"^\(\d+\) Exchange", line)]
     assert len(exchanges) == 1
+
+
+def test_copies_go_before_records_are_joined_to_ranges(spark):
+    ranges = spark.createDataFrame([(i, "edge", 0, 0, 9) for i in range(3)], "rid long, topic string, partition int, from_offset long, until_offset long")
+    df = join_ranges(make_store(spark).records(), ranges, ["rid"], records=["value"])
+    assert sorted((r.rid, r.offset) for r in df.collect()) == [(i, o) for i in range(3) for o in (0, 1, 2, 5)]
+    # The tree is printed from its root: what is above the join handles a row for each range and record.
+    text = plan(df)
+    assert text.index("Join") < text.index("Aggregate")
